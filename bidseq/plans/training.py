@@ -22,7 +22,12 @@ from bidseq.models.bundle import Bundle, load_bundle, save_bundle
 from bidseq.models.linear import fit_logistic
 from bidseq.models.reconstruction import fit_reconstruction
 from bidseq.operators import prepare, scores, sequences
-from bidseq.plans.sequence_jobs import LABELLED_SEQUENCES_SQL, SEQUENCE_STEPS_SQL, build_labelled_set
+from bidseq.plans.sequence_jobs import (
+    LABELLED_SEQUENCES_SQL,
+    SEQUENCE_STEPS_SQL,
+    LabelledSet,
+    build_labelled_set,
+)
 from bidseq.schema import ANOMALY_THRESHOLD, CLASSIFIER_THRESHOLD, DEFAULT_MAX_LEN, FEATURES
 from bidseq.sources import store
 from bidseq.sources.tables import read_bids, read_test_roster, read_train_roster
@@ -43,6 +48,17 @@ def bundle_path(spark: SparkSession, tables_dir: str, kind: str) -> str:
     return store.workspace(spark, "bundles", _dataset_key(tables_dir), kind)
 
 
+def labelled_set(spark: SparkSession, tables_dir: str, max_len: int = DEFAULT_MAX_LEN) -> LabelledSet:
+    """Labelled sequences and their dictionary, written to the workspace and read back.
+
+    Every training job starts from this written table: it cuts the long
+    lineage of the sequence build, so later passes and retries read Parquet
+    instead of re-deriving sequences from the bid log.
+    """
+    out = store.workspace(spark, "labelled_set", _dataset_key(tables_dir))
+    return build_labelled_set(read_bids(spark, tables_dir), read_train_roster(spark, tables_dir), max_len, out)
+
+
 @dataclass
 class Prepared:
     """Labelled sequences split and scaled with a train-split scaler."""
@@ -54,12 +70,12 @@ class Prepared:
 
 
 def prepare_sets(spark: SparkSession, tables_dir: str, seed: int = SEED, out_dir: str | None = None) -> Prepared:
-    built = build_labelled_set(read_bids(spark, tables_dir), read_train_roster(spark, tables_dir))
+    out_dir = out_dir or store.workspace(spark, "prepared", _dataset_key(tables_dir))
+    built = labelled_set(spark, tables_dir)
     seqs = built.sequences
-    if out_dir:
-        seqs = store.write_table(seqs, os.path.join(out_dir, "sequences"))
     split = prepare.stratified_split(seqs.select("bidder_id", "label"), 0.2, seed)
     with_split = seqs.join(split.select("bidder_id", "split"), "bidder_id")
+    with_split = store.write_table(with_split, os.path.join(out_dir, "split_sequences"))
     scaler = prepare.fit_scaler(with_split.where(F.col("split") == "train"))
     means, stds = prepare.scaler_arrays(scaler)
     scaler = spark.createDataFrame(
@@ -69,14 +85,13 @@ def prepare_sets(spark: SparkSession, tables_dir: str, seed: int = SEED, out_dir
     flat = prepare.apply_scaler(with_split, means, stds).select(
         "bidder_id", "label", "split", "seq_len", flatten_steps(F.col("seq")).alias("features")
     )
-    if out_dir:
-        flat = store.write_table(flat, os.path.join(out_dir, "flat"))
+    flat = store.write_table(flat, os.path.join(out_dir, "flat"))
     return Prepared(with_split, flat, scaler, built.dictionary)
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact bidder-level 80/20 split keeping the bot/human ratio (seed 42)."""
-    built = build_labelled_set(read_bids(spark, tables_dir), read_train_roster(spark, tables_dir))
+    built = labelled_set(spark, tables_dir)
     return prepare.stratified_split(built.sequences.select("bidder_id", "label"), 0.2, SEED)
 
 
@@ -85,7 +100,7 @@ def fit_scaler(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The fitted scaler is persisted with the model bundles of this dataset.
     """
-    built = build_labelled_set(read_bids(spark, tables_dir), read_train_roster(spark, tables_dir))
+    built = labelled_set(spark, tables_dir)
     scaler = prepare.fit_scaler(built.sequences, include_padding=True)
     return store.write_table(scaler, os.path.join(bundle_path(spark, tables_dir, "scaler"), "all_labelled"), 1)
 
@@ -100,7 +115,7 @@ SELECT feature, position, mean, CASE WHEN std = 0 THEN 1.0 ELSE std END AS std F
 
 
 def _scaled_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    built = build_labelled_set(read_bids(spark, tables_dir), read_train_roster(spark, tables_dir))
+    built = labelled_set(spark, tables_dir)
     means, stds = prepare.scaler_arrays(prepare.fit_scaler(built.sequences))
     return prepare.apply_scaler(built.sequences, means, stds)
 
@@ -283,7 +298,7 @@ def train_anomaly_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconstruction_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Masked reconstruction error of every labelled sequence under the saved anomaly bundle."""
     bundle = _load_or_train(spark, tables_dir, "anomaly")
-    built = build_labelled_set(read_bids(spark, tables_dir), read_train_roster(spark, tables_dir))
+    built = labelled_set(spark, tables_dir)
     means, stds = prepare.scaler_arrays(bundle.scaler)
     flat = prepare.apply_scaler(built.sequences, means, stds).select(
         "bidder_id", "label", "seq_len", flatten_steps(F.col("seq")).alias("features")
