@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidseq.sources.store import checkpoint_dir
+
 SAMPLES_PER_BUCKET = 20
 DEFAULT_SEED = 7
 
@@ -79,6 +81,10 @@ def index_within(
     order_cols = list(order_cols)
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The boundary sample, the numbering and the offsets all read the input:
+    # materialise it once in the shared checkpoint folder.
+    checkpoint_dir(spark)
+    df = df.checkpoint()
     bucketed = df.withColumn("_bucket", range_bucket(df, [*group_cols, *order_cols], n))
     local = bucketed.withColumn(
         "_local",

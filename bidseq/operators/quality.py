@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidseq.operators.indexing import range_bucket
+from bidseq.sources.store import checkpoint_dir
 from bidseq.schema import BIDS_SCHEMA
 
 BID_COLUMNS = [f.name for f in BIDS_SCHEMA.fields]
@@ -58,8 +59,11 @@ def late_bids(bids: DataFrame, allowed_lateness: int = ONE_HOUR_TICKS, buckets:
     """
     spark = bids.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    arrivals = bids.groupBy("bid_id").agg(
-        F.min("bidder_id").alias("bidder_id"), F.min("time").alias("time")
+    checkpoint_dir(spark)
+    arrivals = (
+        bids.groupBy("bid_id")
+        .agg(F.min("bidder_id").alias("bidder_id"), F.min("time").alias("time"))
+        .checkpoint()
     )
     bucketed = arrivals.withColumn("_b", range_bucket(arrivals, ["bid_id"], n))
     w = Window.partitionBy("_b").orderBy("bid_id").rowsBetween(Window.unboundedPreceding, -1)
