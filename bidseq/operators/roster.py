@@ -52,9 +52,15 @@ def quarantined_bidders(train_roster: DataFrame, key: str = "bidder_id") -> Data
 def filter_labelled(bids: DataFrame, train_roster: DataFrame, key: str = "bidder_id") -> DataFrame:
     """Bids whose bidder is listed in the roster, whatever its outcome.
 
-    A semi join: repeated roster rows never multiply a bid.
+    A semi join: repeated roster rows never multiply a bid. The distinct
+    roster keys are broadcast when counted within bound; otherwise the
+    shuffle join's hot partitions are left to adaptive skew-join splitting,
+    which applies because nothing downstream needs the join's partitioning.
     """
-    return bids.join(train_roster.select(key), key, "left_semi").select(*bids.columns)
+    keys = train_roster.select(key).distinct()
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return bids.join(keys, key, "left_semi").select(*bids.columns)
 
 
 # Largest key set joined by broadcast before truncation (about 40 bytes a key).
