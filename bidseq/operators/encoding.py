@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bidseq.functions.categories import normalized
 from bidseq.operators.indexing import index_within
+from bidseq.operators.roster import prefilter_by_keys
 from bidseq.schema import CATEGORICAL
 
 
@@ -31,14 +32,16 @@ def labelled_category_values(
 ) -> DataFrame:
     """Distinct category values over the bids of roster bidders.
 
-    Deduplicating ``(bidder_id, column, value)`` before the roster join keeps
-    a hot bidder's full history out of the join.
+    A small roster filters bids by broadcast first; deduplicating
+    ``(bidder_id, column, value)`` before the exact roster join keeps a hot
+    bidder's full history out of any shuffle join.
     """
     stacked = F.explode(
         F.array(*[F.struct(F.lit(c).alias("column_name"), normalized(c).alias("value")) for c in columns])
     )
-    triples = bids.select("bidder_id", stacked.alias("_cv")).select("bidder_id", "_cv.*").distinct()
     keys = roster.select("bidder_id").distinct()
+    kept = prefilter_by_keys(bids, keys)
+    triples = kept.select("bidder_id", stacked.alias("_cv")).select("bidder_id", "_cv.*").distinct()
     return triples.join(keys, "bidder_id", "left_semi").select("column_name", "value").distinct()
 
 
@@ -118,12 +121,14 @@ def unseen_category_rate(
     stacked = F.explode(
         F.array(*[F.struct(F.lit(c).alias("column_name"), normalized(c).alias("value")) for c in columns])
     )
+    keys = roster.select("bidder_id").distinct()
     counted = (
-        bids.select("bidder_id", stacked.alias("_cv"))
+        prefilter_by_keys(bids, keys)
+        .select("bidder_id", stacked.alias("_cv"))
         .select("bidder_id", "_cv.*")
         .groupBy("bidder_id", "column_name", "value")
         .agg(F.count(F.lit(1)).alias("_n"))
-        .join(roster.select("bidder_id").distinct(), "bidder_id", "left_semi")
+        .join(keys, "bidder_id", "left_semi")
         .groupBy("column_name", "value")
         .agg(F.sum("_n").alias("_n"))
     )
