@@ -50,7 +50,7 @@ def truncated_steps(
 
 
 def step_vector(prefix: str = "") -> Column:
-    """The eight features of a step as an array of doubles, in contract order."""
+    """The eight features of a step as an array of doubles, in the fixed feature order."""
     return F.array(*[F.col(f"{prefix}{c}").cast("double") for c in FEATURES])
 
 
