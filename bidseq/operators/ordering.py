@@ -153,7 +153,9 @@ def first_n_per_key(
 
     Filtering on ``row_number`` directly lets Spark plan a partial
     ``WindowGroupLimit`` before the shuffle, so a hot key ships at most ``n``
-    rows per map task instead of all of its rows.
+    rows per map task instead of all of its rows. Spark plans that limit only
+    for ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by
+    default); raise it in the session for longer sequences.
     """
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= F.lit(n))

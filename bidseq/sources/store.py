@@ -26,9 +26,13 @@ WORKSPACE_CONF = "bidseq.workspace"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, creating a temporary one in local mode only."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if current:
         return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir() or configured
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="bidseq-")
