@@ -7,9 +7,10 @@ offsets (from the checkpoint), so a replay rewrites the same folders and
 nothing is lost or counted twice.
 
 Per-bid features depend on order, and a late bid can land between earlier
-bids of its bidder. Those jobs therefore keep an arrival log and, for each
-bidder a batch touches, rebuild that bidder's rows from its whole history;
-the current table is the latest rebuild of each bidder. Mergeable summaries
+bids of its bidder. Those jobs keep an arrival log and, for each bidder a
+batch touches, rewrite its rows from its earliest new bid on (per-bid
+features) or rebuild its bounded sequence; the current table is the newest
+version of each row. Mergeable summaries
 (counts, minima, maxima, distinct pairs) are kept as per-batch partial
 tables and combined when read.
 """
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidseq.operators import features
+from bidseq.operators.roster import prefilter_by_keys
 from bidseq.schema import BIDS_SCHEMA
 
 MINUTE_TICKS = 60_000_000_000
@@ -67,15 +69,51 @@ def latest_per_key(updates: DataFrame, key: str = "bidder_id") -> DataFrame:
     )
 
 
-def _rebuild_touched(
-    spark: SparkSession, root: str, rebuild: Callable[[DataFrame], DataFrame]
-) -> Callable[[DataFrame, int], None]:
+def _feature_suffix_update(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
+    """Per batch: rewrite each touched bidder's rows from its earliest new bid on.
+
+    Rows before a bidder's earliest new ``(time, bid_id)`` keep their
+    position and values. A plain aggregate over them gives the position
+    offset and the row just before the new ones; only the suffix from the
+    earliest new bid is windowed. For bids arriving in order that suffix is
+    just the new bids, whatever the length of the bidder's history.
+    """
+
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(root, "log", batch_id))
-        log = spark.read.parquet(os.path.join(root, "log")).where(F.col("batch_id") <= batch_id)
-        touched = batch.select("bidder_id").distinct()
-        history = log.join(touched, "bidder_id", "left_semi").drop("batch_id")
-        rebuild(history).write.mode("overwrite").parquet(_batch_path(root, "updates", batch_id))
+        log = spark.read.parquet(os.path.join(root, "log")).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        start = batch.groupBy("bidder_id").agg(F.min(F.struct("time", "bid_id")).alias("_from"))
+        history = prefilter_by_keys(log, start.select("bidder_id")).join(start, "bidder_id")
+        key = F.struct("time", "bid_id")
+        before = (
+            history.where(key < F.col("_from"))
+            .groupBy("bidder_id")
+            .agg(
+                F.count(F.lit(1)).alias("_offset"),
+                F.max_by(F.struct("time", "auction", "device"), key).alias("_prev"),
+            )
+        )
+        suffix = history.where(key >= F.col("_from")).drop("_from")
+        local = features.with_bid_features(
+            suffix.select("bidder_id", "bid_id", "time", "auction", "device")
+        )
+        first = F.col("pos") == F.lit(1)
+        joined = local.join(before, "bidder_id", "left")
+        has_prev = F.col("_prev").isNotNull()
+        rows = joined.select(
+            "bidder_id",
+            (F.col("pos") + F.coalesce("_offset", F.lit(0).cast("long"))).cast("int").alias("pos"),
+            "bid_id",
+            "time",
+            F.when(first & has_prev, F.col("time") - F.col("_prev.time")).otherwise(F.col("time_diff")).alias("time_diff"),
+            F.when(first & has_prev, F.col("auction").eqNullSafe(F.col("_prev.auction")).cast("int"))
+            .otherwise(F.col("same_auction_flag"))
+            .alias("same_auction_flag"),
+            F.when(first & has_prev, F.col("device").eqNullSafe(F.col("_prev.device")).cast("int"))
+            .otherwise(F.col("same_device_flag"))
+            .alias("same_device_flag"),
+        )
+        rows.write.mode("overwrite").parquet(_batch_path(root, "updates", batch_id))
 
     return process
 
@@ -83,15 +121,22 @@ def _rebuild_touched(
 def stream_bid_features(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int = 1) -> DataFrame:
     """Per-bid gap and repeat flags, kept current as bids stream in.
 
-    Returns the current table: exactly the batch features over all bids seen.
+    Returns the current table, the newest version of every (bidder, pos):
+    exactly the batch features over all bids seen.
     """
     query = run_batches(
         read_bid_stream(spark, source_dir, files_per_trigger),
         root,
-        _rebuild_touched(spark, root, features.bid_features),
+        _feature_suffix_update(spark, root),
     )
     query.awaitTermination()
-    return latest_per_key(spark.read.parquet(os.path.join(root, "updates")))
+    updates = spark.read.parquet(os.path.join(root, "updates"))
+    newest = updates.groupBy("bidder_id", "pos").agg(F.max("batch_id").alias("_newest"))
+    return (
+        updates.join(newest, ["bidder_id", "pos"])
+        .where(F.col("batch_id") == F.col("_newest"))
+        .drop("_newest", "batch_id")
+    )
 
 
 def stream_bidder_summary(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int = 1) -> DataFrame:
