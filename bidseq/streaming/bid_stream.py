@@ -262,20 +262,34 @@ def rebuild_touched_with_frontier(
     root: str,
     rebuild: Callable[[DataFrame, DataFrame], DataFrame],
     keys: DataFrame,
+    max_len: int | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """Per batch: log the bids, rebuild the touched keyed bidders, commit the frontier.
 
     ``rebuild(history, touched_ids)`` returns the new rows of the touched
-    bidders. Only bidders in ``keys`` are rebuilt. The batch's largest bid id
-    is written with its output, so the processed frontier is known at every
-    commit.
+    bidders. Only bidders in ``keys`` are rebuilt. With ``max_len``, a bidder
+    whose new bids all fall after its first ``max_len`` bids is skipped: its
+    truncated sequence cannot change. The batch's largest bid id is written
+    with its output, so the processed frontier is known at every commit.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(root, "log", batch_id))
-        log = spark.read.parquet(os.path.join(root, "log")).where(F.col("batch_id") <= batch_id)
+        log = spark.read.parquet(os.path.join(root, "log")).where(F.col("batch_id") <= batch_id).drop("batch_id")
         touched = batch.select("bidder_id").distinct().join(keys, "bidder_id", "left_semi")
-        history = log.join(touched, "bidder_id", "left_semi").drop("batch_id")
+        history = prefilter_by_keys(log, touched).join(touched, "bidder_id", "left_semi")
+        if max_len is not None:
+            key = F.struct("time", "bid_id")
+            start = batch.groupBy("bidder_id").agg(F.min(key).alias("_from"))
+            ahead = (
+                history.join(start, "bidder_id")
+                .groupBy("bidder_id")
+                .agg(F.count_if(key < F.col("_from")).alias("_ahead"))
+                .where(F.col("_ahead") < F.lit(max_len))
+                .select("bidder_id")
+            )
+            touched = touched.join(ahead, "bidder_id", "left_semi")
+            history = history.join(touched, "bidder_id", "left_semi")
         rebuild(history, touched).write.mode("overwrite").parquet(_batch_path(root, "updates", batch_id))
         batch.agg(F.max("bid_id").alias("frontier"), F.count(F.lit(1)).alias("bids")).write.mode(
             "overwrite"

@@ -59,7 +59,9 @@ def incremental_scoring_sequences(
     dictionary = dictionary.select("column_name", "value", "code")
     sizes = encoding.dictionary_sizes(dictionary)
     keys = roster.select("bidder_id").distinct()
-    process = rebuild_touched_with_frontier(spark, root, _sequence_rebuild(dictionary, sizes, max_len), keys)
+    process = rebuild_touched_with_frontier(
+        spark, root, _sequence_rebuild(dictionary, sizes, max_len), keys, max_len
+    )
     run_batches(read_bid_stream(spark, source_dir, files_per_trigger), root, process).awaitTermination()
     return with_roster_zeros(current_rows(spark, root), roster, max_len)
 
@@ -90,7 +92,7 @@ def stream_bidder_scoring(
         )
         return bundle.model.score_column(flat, out="prediction").select("bidder_id", "seq_len", "prediction")
 
-    process = rebuild_touched_with_frontier(spark, root, rebuild, keys)
+    process = rebuild_touched_with_frontier(spark, root, rebuild, keys, max_len)
     run_batches(read_bid_stream(spark, source_dir, files_per_trigger), root, process).awaitTermination()
     updates = spark.read.parquet(os.path.join(root, "updates"))
     return current_rows(spark, root).join(
