@@ -51,7 +51,8 @@ def range_bucket(df: DataFrame, cols: Sequence[str], buckets: int, seed: int = D
         return F.lit(0)
     want = buckets * SAMPLES_PER_BUCKET
     fraction = min(1.0, want / n)
-    sample = df.select(*cols).sample(False, fraction, seed).orderBy(*cols).collect()
+    # A seeded sample is about `want` keys; the limit makes that a hard bound.
+    sample = df.select(*cols).sample(False, fraction, seed).orderBy(*cols).limit(2 * want).collect()
     if not sample:
         return F.lit(0)
     step = max(1, len(sample) // buckets)
