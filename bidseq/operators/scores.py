@@ -282,8 +282,8 @@ def error_histogram(log: DataFrame, bins: int = 50) -> DataFrame:
         F.when(degenerate, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
         F.when(degenerate, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(bins))
-    # One row per (run, class): tiny, so the broadcast is bounded by classes x runs.
-    binned = errors.join(F.broadcast(ranges), ["run_id", "label"]).select(
+    # One row per (run, class); adaptive execution broadcasts it when it is small.
+    binned = errors.join(ranges, ["run_id", "label"]).select(
         "run_id",
         "label",
         F.least(
