@@ -76,7 +76,8 @@ def index_within(
     """Add ``name``: the row's 0-based position in ``order_cols`` within its group.
 
     ``order_cols`` must be unique within a group for the index to be
-    deterministic.
+    deterministic. ``group_cols`` is meant for a handful of groups (columns,
+    classes): the broadcast offset table has groups x buckets rows.
     """
     group_cols = list(group_cols)
     order_cols = list(order_cols)
