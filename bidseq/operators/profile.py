@@ -113,12 +113,16 @@ def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> DataFrame:
     """``(p, value)`` by linear interpolation at position ``(n - 1) * p``.
 
-    Values are numbered in sorted order by range partitioning with offsets,
-    so no single task holds the column; only the two order statistics around
-    each position are kept.
+    Values are numbered in sorted order with ordered buckets and offsets
+    (:func:`bidseq.operators.indexing.index_within`), so no single task holds
+    the column; only the two order statistics around each position are kept.
+    Integer columns interpolate in ``DECIMAL(38, 18)``, so the result is exact
+    until its final conversion to double.
     """
     spark = df.sparkSession
-    values = df.select(F.col(column).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    dt = df.schema[column].dataType
+    exact = isinstance(dt, T.IntegralType)
+    values = df.select(F.col(column).alias("_x")).where(F.col("_x").isNotNull())
     indexed = index_within(values.withColumn("_g", F.lit(0)), ["_g"], ["_x"], name="_i")
     n = values.agg(F.count(F.lit(1))).scalar()
     grid = spark.createDataFrame([(float(p),) for p in probs], "p double")
@@ -132,11 +136,15 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> DataF
     )
     lo = indexed.select(F.col("_i").alias("_lo"), F.col("_x").alias("_xlo"))
     hi = indexed.select(F.col("_i").alias("_hi"), F.col("_x").alias("_xhi"))
-    return (
-        pos.join(lo, "_lo")
-        .join(hi, "_hi")
-        .select("p", (F.col("_xlo") + (F.col("_xhi") - F.col("_xlo")) * F.col("_frac")).alias("value"))
-    )
+    if exact:
+        xlo = F.col("_xlo").cast("decimal(38,0)")
+        span = (F.col("_xhi") - F.col("_xlo")).cast("decimal(38,0)")
+        value = (xlo + span * F.col("_frac").cast("decimal(38,18)")).cast("double")
+    else:
+        value = F.col("_xlo").cast("double") + (
+            F.col("_xhi").cast("double") - F.col("_xlo").cast("double")
+        ) * F.col("_frac")
+    return pos.join(lo, "_lo").join(hi, "_hi").select("p", value.alias("value"))
 
 
 def describe_column(table_name: str, df: DataFrame, column: str) -> DataFrame:

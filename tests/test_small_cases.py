@@ -282,3 +282,33 @@ def test_logistic_passes_record_losses(spark):
     scored = model.score_column(test).collect()
     acc = np.mean([(r["score"] > 0.5) == (r["label"] == 1.0) for r in scored])
     assert acc > 0.8
+
+
+def test_masked_error_by_length(spark):
+    model = Reconstruction(np.zeros(4), np.zeros((4, 1)))
+    df = spark.createDataFrame([([1.0, 2.0, 3.0, 0.0], 1)], "features array<double>, seq_len int")
+    # Only the first step counts: (1 + 4) / (2 + 1e-8); the non-zero second step is ignored.
+    got = model.errors(df, 2, mask="length").first()["error"]
+    assert got == pytest.approx(2.5, abs=1e-7)
+    assert model.errors(df, 2).first()["error"] == pytest.approx((1 + 4 + 9) / 4, abs=1e-7)
+
+
+def test_class_balanced_focal_loss(spark):
+    from bidseq.functions.losses import focal_loss
+
+    df = spark.createDataFrame([(0.5, 1.0), (0.5, 0.0)], "p double, y double")
+    got = [r[0] for r in df.select(focal_loss(F.col("p"), F.col("y"), class_balanced=True)).collect()]
+    assert got == pytest.approx([0.129965, 0.129965 / 3], rel=1e-5)
+
+
+def test_row_weights_equal_duplicated_rows(spark):
+    from bidseq.models.linear import fit_logistic
+
+    rows = [([1.0, 0.0], 1.0), ([0.0, 1.0], 0.0), ([1.0, 1.0], 1.0), ([0.2, 0.9], 0.0)]
+    weighted = spark.createDataFrame(
+        [(f, y, 2.0 if i == 0 else 1.0) for i, (f, y) in enumerate(rows)], "features array<double>, label double, w double"
+    )
+    doubled = spark.createDataFrame(rows + rows[:1], "features array<double>, label double")
+    a = fit_logistic(weighted, epochs=5, weight_col="w")
+    b = fit_logistic(doubled, epochs=5)
+    assert a.weights == pytest.approx(b.weights) and a.bias == pytest.approx(b.bias)
