@@ -226,7 +226,9 @@ def stream_watermark_counts(
     Ticks are read as nanoseconds on the event clock. The watermark trails
     the largest event time seen by ``lateness``; a window is emitted once the
     watermark passes its end, and bids for windows already past the
-    watermark are dropped, which bounds the state the query keeps.
+    watermark are dropped, which bounds the state the query keeps. Spark
+    filters late bids with the watermark in force when their batch starts,
+    that is, the one computed after the batch before.
     """
     events = read_bid_stream(spark, source_dir, files_per_trigger).withColumn(
         "event_time", F.timestamp_micros(F.floor(F.col("time") / F.lit(1000)).cast("long"))

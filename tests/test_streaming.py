@@ -92,3 +92,27 @@ def test_incremental_scoring_sequences_equal_full_rebuild(spark, arrivals):
     frontier = bid_stream.committed_frontier(spark, root).first()
     assert frontier["frontier"] == 239 and frontier["bids"] == 242
     assert os.path.isdir(os.path.join(root, "checkpoint"))
+
+
+def test_watermark_drops_bids_later_than_allowed(spark):
+    hour = 3_600_000_000_000
+    minute = 60_000_000_000
+    base = 100 * hour
+    folder = tempfile.mkdtemp(prefix="bidseq-arrivals-")
+    root = tempfile.mkdtemp(prefix="bidseq-stream-")
+
+    def deliver(rows):
+        spark.createDataFrame(rows, BIDS_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+    deliver([(1, "a", "x", "m", "d", base, "c", "ip", "u")])
+    deliver([(2, "a", "x", "m", "d", base + minute, "c", "ip", "u")])
+    # Arrives two hours behind the newest time seen, beyond the one-hour
+    # allowance; Spark filters late rows with the previous batch's watermark.
+    deliver([(3, "a", "x", "m", "d", base - 2 * hour, "c", "ip", "u"),
+             (4, "a", "x", "m", "d", base - 30 * minute, "c", "ip", "u")])
+    # A much later bid moves the watermark past every window above.
+    deliver([(5, "a", "x", "m", "d", base + 5 * hour, "c", "ip", "u")])
+    got = {r["window_start"]: r["bids"] for r in bid_stream.stream_watermark_counts(spark, folder, root).collect()}
+    assert got.get(base - 2 * hour) is None
+    assert got[base - 30 * minute] == 1
+    assert got[base] == 1 and got[base + minute] == 1
