@@ -7,9 +7,11 @@ sequences; scoring reuses it and never refits unless asked to.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,35 @@ def build_labelled_set(
     return LabelledSet(seqs, dictionary, sizes)
 
 
+def dataset_key(tables_dir: str) -> str:
+    """A short stable name for a dataset folder, used in workspace paths."""
+    return hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+
+
+def labelled_set_path(spark: SparkSession, tables_dir: str) -> str:
+    return store.workspace(spark, "labelled_set", dataset_key(tables_dir))
+
+
+def labelled_set(spark: SparkSession, tables_dir: str, max_len: int = DEFAULT_MAX_LEN) -> LabelledSet:
+    """Labelled sequences and their dictionary, written to the workspace and read back.
+
+    Training jobs start from this written table: it cuts the long lineage of
+    the sequence build, so later passes and retries read Parquet instead of
+    re-deriving sequences from the bid log. Scoring loads the dictionary
+    saved here.
+    """
+    out = labelled_set_path(spark, tables_dir)
+    return build_labelled_set(read_bids(spark, tables_dir), read_train_roster(spark, tables_dir), max_len, out)
+
+
+def saved_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training dictionary saved with the labelled set, building it if none is saved."""
+    try:
+        return spark.read.parquet(os.path.join(labelled_set_path(spark, tables_dir), "dictionary"))
+    except AnalysisException:
+        return labelled_set(spark, tables_dir).dictionary
+
+
 def labelled_sequences(spark: SparkSession, tables_dir: str, max_len: int = DEFAULT_MAX_LEN) -> DataFrame:
     """One zero-padded, encoded sequence per labelled bidder with bids.
 
@@ -59,8 +90,7 @@ def labelled_sequences(spark: SparkSession, tables_dir: str, max_len: int = DEFA
     """
     bids = read_bids(spark, tables_dir)
     train = read_train_roster(spark, tables_dir)
-    out = store.workspace(spark, "labelled_sequences")
-    built = build_labelled_set(bids, train, max_len, out)
+    built = labelled_set(spark, tables_dir, max_len)
     store.report(
         "roster filter: bid rows before %s, after %s",
         bids.count(),
@@ -125,19 +155,17 @@ def scoring_sequences(
 ) -> DataFrame:
     """One sequence per scoring-roster bidder, encoded with the training dictionary.
 
-    The dictionary is the one persisted by :func:`labelled_sequences`' fit;
-    it is fitted here from the same tables, written, and loaded back. With
-    ``refit`` the codes are refitted on all bids instead.
+    The dictionary is the one saved with the labelled set of these tables
+    (built first if none is saved); it is never refitted unless ``refit``,
+    which refits codes on all bids and saves them with the output.
     """
     bids = read_bids(spark, tables_dir)
     test = read_test_roster(spark, tables_dir)
-    out = store.workspace(spark, "scoring_sequences_refit" if refit else "scoring_sequences")
+    out = store.workspace(spark, "scoring_sequences_refit" if refit else "scoring_sequences", dataset_key(tables_dir))
     if refit:
-        dictionary = encoding.fit_dictionary(bids)
+        dictionary = store.write_table(encoding.fit_dictionary(bids), os.path.join(out, "dictionary"), partitions=1)
     else:
-        labels = roster.labelled_bidders(read_train_roster(spark, tables_dir))
-        dictionary = encoding.fit_labelled_dictionary(bids, labels)
-    dictionary = store.write_table(dictionary, os.path.join(out, "dictionary"), partitions=1)
+        dictionary = saved_dictionary(spark, tables_dir)
     seqs = sequences.scoring_sequences(bids, test, dictionary, max_len, encoding.dictionary_sizes(dictionary))
     return store.write_table(seqs, os.path.join(out, "sequences"))
 

@@ -7,7 +7,6 @@ only. Test rows are scored but never enter fitted state.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from dataclasses import dataclass
 
@@ -25,8 +24,8 @@ from bidseq.operators import prepare, scores, sequences
 from bidseq.plans.sequence_jobs import (
     LABELLED_SEQUENCES_SQL,
     SEQUENCE_STEPS_SQL,
-    LabelledSet,
-    build_labelled_set,
+    dataset_key,
+    labelled_set,
 )
 from bidseq.schema import ANOMALY_THRESHOLD, CLASSIFIER_THRESHOLD, DEFAULT_MAX_LEN, FEATURES
 from bidseq.sources import store
@@ -39,24 +38,9 @@ BOTTLENECK = 32
 EPOCHS = 30
 
 
-def _dataset_key(tables_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-
-
 def bundle_path(spark: SparkSession, tables_dir: str, kind: str) -> str:
     """Where the models trained on a dataset folder are saved."""
-    return store.workspace(spark, "bundles", _dataset_key(tables_dir), kind)
-
-
-def labelled_set(spark: SparkSession, tables_dir: str, max_len: int = DEFAULT_MAX_LEN) -> LabelledSet:
-    """Labelled sequences and their dictionary, written to the workspace and read back.
-
-    Every training job starts from this written table: it cuts the long
-    lineage of the sequence build, so later passes and retries read Parquet
-    instead of re-deriving sequences from the bid log.
-    """
-    out = store.workspace(spark, "labelled_set", _dataset_key(tables_dir))
-    return build_labelled_set(read_bids(spark, tables_dir), read_train_roster(spark, tables_dir), max_len, out)
+    return store.workspace(spark, "bundles", dataset_key(tables_dir), kind)
 
 
 @dataclass
@@ -70,7 +54,7 @@ class Prepared:
 
 
 def prepare_sets(spark: SparkSession, tables_dir: str, seed: int = SEED, out_dir: str | None = None) -> Prepared:
-    out_dir = out_dir or store.workspace(spark, "prepared", _dataset_key(tables_dir))
+    out_dir = out_dir or store.workspace(spark, "prepared", dataset_key(tables_dir))
     built = labelled_set(spark, tables_dir)
     seqs = built.sequences
     split = prepare.stratified_split(seqs.select("bidder_id", "label"), 0.2, seed)
@@ -233,7 +217,7 @@ def split_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fit_classifier(spark: SparkSession, tables_dir: str):
-    out = store.workspace(spark, "train_bot_classifier", _dataset_key(tables_dir))
+    out = store.workspace(spark, "train_bot_classifier", dataset_key(tables_dir))
     p = prepare_sets(spark, tables_dir, out_dir=out)
     train = store.write_table(
         prepare.smote(_train_rows(p), SMOTE_K, SEED), os.path.join(out, "oversampled")
@@ -277,7 +261,7 @@ def classifier_loss_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_anomaly_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a 32-wide reconstruction on human train sequences; score every labelled bidder."""
-    out = store.workspace(spark, "train_anomaly_detector", _dataset_key(tables_dir))
+    out = store.workspace(spark, "train_anomaly_detector", dataset_key(tables_dir))
     p = prepare_sets(spark, tables_dir, out_dir=out)
     humans = p.flat.where((F.col("split") == "train") & (F.col("label") == 0.0))
     model = fit_reconstruction(humans, k=BOTTLENECK, seed=SEED)
@@ -394,7 +378,7 @@ def batch_bot_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
         "bidder_id", flatten_steps(F.col("seq")).alias("features")
     )
     preds = bundle.model.score_column(flat, out="prediction").select("bidder_id", "prediction")
-    out = store.workspace(spark, "batch_bot_scoring", _dataset_key(tables_dir))
+    out = store.workspace(spark, "batch_bot_scoring", dataset_key(tables_dir))
     table = store.write_table(preds, os.path.join(out, "table"))
     store.write_csv(table, os.path.join(out, "csv"))
     t = float(bundle.meta["threshold"])
