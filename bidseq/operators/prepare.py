@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidseq.functions.arrays import interpolate
+from bidseq.functions.arrays import interpolate, squared_distance
 from bidseq.operators.indexing import index_within
 from bidseq.schema import FEATURES
 
@@ -196,10 +196,17 @@ def nearest_neighbours(points: DataFrame, k: int, block_rows: int = KNN_BLOCK_RO
 
 
 def smote(
-    train: DataFrame, k: int = 5, seed: int = DEFAULT_SEED, block_rows: int = KNN_BLOCK_ROWS
+    train: DataFrame,
+    k: int = 5,
+    seed: int = DEFAULT_SEED,
+    block_rows: int = KNN_BLOCK_ROWS,
+    approximate_above: int | None = None,
 ) -> DataFrame:
     """Add synthetic bots until bots equal humans, interpolating near bots.
 
+    Neighbours are exact up to ``approximate_above`` bots (default
+    :data:`APPROX_ABOVE`), then come from :func:`approx_neighbours`.
+
     ``train`` is ``(bidder_id, label, features array<double>)``. Each synthetic
     row i draws a base bot x, one of x's k nearest bots y and u in [0, 1)
     from hashes of (seed, i), and equals ``x + u * (y - x)``.
@@ -207,6 +214,7 @@ def smote(
     bots = train.where(F.col("label") == 1.0)
     counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_bots, n_humans = counts.get(1.0, 0), counts.get(0.0, 0)
+    approximate_above = APPROX_ABOVE if approximate_above is None else approximate_above
     if n_bots <= k:
         raise ValueError(f"SMOTE needs more than k={k} minority rows, found {n_bots}")
     original = train.select(
@@ -216,7 +224,11 @@ def smote(
     if n_new == 0:
         return original
     indexed = index_within(bots.select("bidder_id", "features").withColumn("_g", F.lit(0)), ["_g"], ["bidder_id"], "_bi")
-    knn = nearest_neighbours(bots.select(F.col("bidder_id").alias("id"), F.col("features").alias("vec")), k, block_rows)
+    points = bots.select(F.col("bidder_id").alias("id"), F.col("features").alias("vec"))
+    if n_bots > approximate_above:
+        knn = approx_neighbours(points, k, seed=seed)
+    else:
+        knn = nearest_neighbours(points, k, block_rows)
     draws = bots.sparkSession.range(n_new).select(
         F.col("id").alias("_i"),
         F.pmod(F.xxhash64(F.lit(seed), F.lit("base"), F.col("id")), F.lit(n_bots)).cast("int").alias("_bi"),
@@ -262,3 +274,69 @@ def class_weights(split: DataFrame) -> DataFrame:
         .otherwise(F.lit(1.0))
         .alias("weight"),
     )
+
+
+APPROX_ABOVE = 50_000
+
+
+def approx_neighbours(
+    points: DataFrame,
+    k: int,
+    projections: int = 8,
+    reach: int | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Approximate k nearest other points: sorted neighbourhoods on random lines.
+
+    Each point is projected on ``projections`` seeded random directions.
+    Along each direction the points are put in order (ordered buckets, see
+    :func:`bidseq.operators.indexing.range_bucket`), and the ``reach`` points
+    before and after each point become its candidates. Candidates are
+    reranked by exact Euclidean distance. The work is
+    ``points x projections x 2 reach`` candidate pairs, never all pairs;
+    neighbours across a bucket edge are missed on that line only.
+    """
+    from bidseq.operators.indexing import range_bucket
+
+    reach = reach or 2 * k
+    first = points.select(F.size("vec").alias("d")).first()
+    if first is None:
+        return points.sparkSession.createDataFrame([], "bidder_id string, rank int, neighbour_id string, distance double")
+    dim = int(first["d"])
+    directions = np.random.default_rng(seed).standard_normal((dim, projections))
+
+    @F.pandas_udf("array<double>")
+    def project(v: pd.Series) -> pd.Series:
+        if len(v) == 0:
+            return pd.Series([], dtype=object)
+        x = np.stack(v.to_numpy()).astype(np.float64)
+        return pd.Series(list(x @ directions))
+
+    lines = points.select("id", F.posexplode(project("vec")).alias("line", "at"))
+    spark = points.sparkSession
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines = lines.withColumn("_b", range_bucket(lines, ["line", "at", "id"], n_buckets))
+    w = Window.partitionBy("line", "_b").orderBy("at", "id")
+    near = F.array(
+        *[F.lag("id", i).over(w) for i in range(1, reach + 1)],
+        *[F.lead("id", i).over(w) for i in range(1, reach + 1)],
+    )
+    cands = (
+        lines.select("id", near.alias("_near"))
+        .select("id", F.explode("_near").alias("neighbour_id"))
+        .where(F.col("neighbour_id").isNotNull())
+        .distinct()
+    )
+    a = points.select("id", F.col("vec").alias("_a"))
+    b = points.select(F.col("id").alias("neighbour_id"), F.col("vec").alias("_b"))
+    exact = cands.join(a, "id").join(b, "neighbour_id").select(
+        F.col("id").alias("bidder_id"),
+        "neighbour_id",
+        F.sqrt(squared_distance(F.col("_a"), F.col("_b"))).alias("distance"),
+    )
+    rank = Window.partitionBy("bidder_id").orderBy("distance", "neighbour_id")
+    return (
+        exact.withColumn("rank", F.row_number().over(rank))
+        .where(F.col("rank") <= k)
+        .select("bidder_id", F.col("rank").cast("int").alias("rank"), "neighbour_id", "distance")
+    )

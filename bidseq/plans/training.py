@@ -10,13 +10,11 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bidseq.functions.arrays import flatten_steps, squared_distance
+from bidseq.functions.arrays import flatten_steps
 from bidseq.models.bundle import Bundle, load_bundle, save_bundle
 from bidseq.models.linear import fit_logistic
 from bidseq.models.reconstruction import fit_reconstruction
@@ -330,36 +328,11 @@ def model_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "item string, value string")
 
 
-def approx_minority_knn(spark: SparkSession, tables_dir: str, k: int = KNN_K, dims: int = 16, widen: int = 4) -> DataFrame:
-    """Approximate nearest bots: candidates in a random 16-dim projection, exact rerank.
-
-    Bots are projected with a seeded Gaussian matrix (distances are roughly
-    kept); the ``widen * k`` nearest in projection become candidates, and
-    their exact distances in the full space pick the final k.
-    """
+def approx_minority_knn(spark: SparkSession, tables_dir: str, k: int = KNN_K) -> DataFrame:
+    """Approximate nearest bots for large minorities: sorted neighbourhoods, exact rerank."""
     bots = _scaled_all(spark, tables_dir).where(F.col("label") == 1.0)
-    vecs = bots.select(F.col("bidder_id").alias("id"), flatten_steps(F.col("seq")).alias("vec"))
-    dim = DEFAULT_MAX_LEN * len(FEATURES)
-    proj = np.random.default_rng(SEED).standard_normal((dim, dims)) / np.sqrt(dims)
-
-    @F.pandas_udf("array<double>")
-    def project(v: pd.Series) -> pd.Series:
-        if len(v) == 0:
-            return pd.Series([], dtype=object)
-        x = np.stack(v.to_numpy()).astype(np.float64)
-        return pd.Series(list(x @ proj))
-
-    small = vecs.select("id", project("vec").alias("vec"))
-    cands = prepare.nearest_neighbours(small, k * widen).select("bidder_id", "neighbour_id")
-    a = vecs.select(F.col("id").alias("bidder_id"), F.col("vec").alias("_a"))
-    b = vecs.select(F.col("id").alias("neighbour_id"), F.col("vec").alias("_b"))
-    exact = cands.join(a, "bidder_id").join(b, "neighbour_id").select(
-        "bidder_id", "neighbour_id", F.sqrt(squared_distance(F.col("_a"), F.col("_b"))).alias("distance")
-    )
-    w = Window.partitionBy("bidder_id").orderBy("distance", "neighbour_id")
-    return exact.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        "bidder_id", F.col("rank").cast("int").alias("rank"), "neighbour_id", "distance"
-    )
+    points = bots.select(F.col("bidder_id").alias("id"), flatten_steps(F.col("seq")).alias("vec"))
+    return prepare.approx_neighbours(points, k, seed=SEED)
 
 
 def batch_bot_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -312,3 +312,31 @@ def test_row_weights_equal_duplicated_rows(spark):
     a = fit_logistic(weighted, epochs=5, weight_col="w")
     b = fit_logistic(doubled, epochs=5)
     assert a.weights == pytest.approx(b.weights) and a.bias == pytest.approx(b.bias)
+
+
+def test_approx_neighbours_recall_against_brute_force(spark):
+    rng = np.random.default_rng(2)
+    centres = rng.standard_normal((6, 20)) * 5
+    pts = np.vstack([c + rng.standard_normal((40, 20)) * 0.5 for c in centres])
+    df = spark.createDataFrame([(f"p{i:03d}", list(map(float, v))) for i, v in enumerate(pts)], "id string, vec array<double>")
+    got = prepare.approx_neighbours(df, 5, projections=8).collect()
+    by = {}
+    for r in got:
+        assert r["neighbour_id"] != r["bidder_id"] and 1 <= r["rank"] <= 5
+        by.setdefault(r["bidder_id"], set()).add(r["neighbour_id"])
+    hits = 0
+    for i, v in enumerate(pts):
+        d = np.sqrt(((pts - v) ** 2).sum(axis=1))
+        true = {f"p{j:03d}" for j in np.argsort(d, kind="stable") if j != i}
+        true = set(sorted(true, key=lambda n: d[int(n[1:])])[:5])
+        hits += len(true & by.get(f"p{i:03d}", set()))
+    assert hits / (5 * len(pts)) > 0.8
+
+
+def test_smote_with_approximate_neighbours(spark):
+    rows = [(f"b{i}", 1.0, [float(i), float(i)]) for i in range(8)] + [(f"h{i}", 0.0, [50.0, 50.0]) for i in range(20)]
+    train = spark.createDataFrame(rows, "bidder_id string, label double, features array<double>")
+    out = prepare.smote(train, k=3, seed=42, approximate_above=0).collect()
+    synth = [r for r in out if r["synthetic"]]
+    assert len(synth) == 12
+    assert all(0.0 <= r["features"][0] <= 7.0 and r["features"][0] == pytest.approx(r["features"][1]) for r in synth)
