@@ -82,8 +82,16 @@ def prefilter_by_keys(bids: DataFrame, keys: DataFrame, key: str = "bidder_id")
 
 
 def attach_labels(bids: DataFrame, train_roster: DataFrame, key: str = "bidder_id") -> DataFrame:
-    """Left join adding ``outcome``; a bid matching k roster rows appears k times."""
-    joined = bids.join(train_roster.select(key, "outcome"), key, "left")
+    """Left join adding ``outcome``; a bid matching k roster rows appears k times.
+
+    The roster side is broadcast when its row count is within bound, so bids
+    are not shuffled; otherwise adaptive skew-join splitting handles hot
+    bidders in the shuffle join.
+    """
+    labels = train_roster.select(key, "outcome")
+    if labels.count() <= MAX_BROADCAST_KEYS:
+        labels = F.broadcast(labels)
+    joined = bids.join(labels, key, "left")
     return joined.select(*bids.columns, "outcome")
 
 
