@@ -72,9 +72,14 @@ def index_within(
     order_cols: Sequence[str],
     name: str = "index",
     buckets: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``name``: the row's 0-based position in ``order_cols`` within its group.
 
+    With ``weight``, the position is the sum of the weights of the rows
+    before it (an exclusive running total), so a row of weight c covers
+    positions ``[name, name + c)``.
+
     ``order_cols`` must be unique within a group for the index to be
     deterministic. ``group_cols`` is meant for a handful of groups (columns,
     classes): the broadcast offset table has groups x buckets rows.
@@ -88,14 +93,16 @@ def index_within(
     checkpoint_dir(spark)
     df = df.checkpoint()
     bucketed = df.withColumn("_bucket", range_bucket(df, [*group_cols, *order_cols], n))
+    w = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
+    size = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
     local = bucketed.withColumn(
         "_local",
-        F.row_number().over(Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)) - 1,
+        F.coalesce(F.sum(size).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long")),
     )
     # At most buckets x groups rows.
     offsets = (
         bucketed.groupBy(*group_cols, "_bucket")
-        .agg(F.count(F.lit(1)).alias("_cnt"))
+        .agg(F.sum(size).alias("_cnt"))
         .withColumn(
             "_offset",
             F.coalesce(
@@ -111,6 +118,6 @@ def index_within(
     )
     return (
         local.join(F.broadcast(offsets), [*group_cols, "_bucket"])
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int" if weight is None else "long"))
         .drop("_bucket", "_local", "_offset")
     )

@@ -6,7 +6,9 @@ reports come back as small DataFrames in long form.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,38 +115,56 @@ def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> DataFrame:
     """``(p, value)`` by linear interpolation at position ``(n - 1) * p``.
 
-    Values are numbered in sorted order with ordered buckets and offsets
-    (:func:`bidseq.operators.indexing.index_within`), so no single task holds
-    the column; only the two order statistics around each position are kept.
-    Integer columns interpolate in ``DECIMAL(38, 18)``, so the result is exact
-    until its final conversion to double.
+    Values are counted per distinct value first; the distinct values are put
+    in order with ordered buckets and offsets
+    (:func:`bidseq.operators.indexing.index_within`), each covering as many
+    positions as it has rows, so no single task holds the column and repeated
+    values sort once.
+    Only the order statistics around the requested positions (two per
+    probability) reach the driver, where integer columns interpolate in exact
+    fractions, so the result is exact until its final conversion to double.
     """
     spark = df.sparkSession
-    dt = df.schema[column].dataType
-    exact = isinstance(dt, T.IntegralType)
-    values = df.select(F.col(column).alias("_x")).where(F.col("_x").isNotNull())
-    indexed = index_within(values.withColumn("_g", F.lit(0)), ["_g"], ["_x"], name="_i")
-    n = values.agg(F.count(F.lit(1))).scalar()
-    grid = spark.createDataFrame([(float(p),) for p in probs], "p double")
-    pos = (
-        grid.withColumn("_n", n)
-        .where(F.col("_n") > 0)
-        .withColumn("_k", (F.col("_n") - 1) * F.col("p"))
-        .withColumn("_lo", F.floor("_k").cast("int"))
-        .withColumn("_hi", F.ceil("_k").cast("int"))
-        .withColumn("_frac", F.col("_k") - F.col("_lo"))
+    exact = isinstance(df.schema[column].dataType, T.IntegralType)
+    counted = (
+        df.select(F.col(column).alias("_x"))
+        .where(F.col("_x").isNotNull())
+        .groupBy("_x")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("_g", F.lit(0))
     )
-    lo = indexed.select(F.col("_i").alias("_lo"), F.col("_x").alias("_xlo"))
-    hi = indexed.select(F.col("_i").alias("_hi"), F.col("_x").alias("_xhi"))
-    if exact:
-        xlo = F.col("_xlo").cast("decimal(38,0)")
-        span = (F.col("_xhi") - F.col("_xlo")).cast("decimal(38,0)")
-        value = (xlo + span * F.col("_frac").cast("decimal(38,18)")).cast("double")
-    else:
-        value = F.col("_xlo").cast("double") + (
-            F.col("_xhi").cast("double") - F.col("_xlo").cast("double")
-        ) * F.col("_frac")
-    return pos.join(lo, "_lo").join(hi, "_hi").select("p", value.alias("value"))
+    # One row per distinct value: small next to the column, and every lookup
+    # below reads it, so it is materialised once.
+    spans = index_within(counted, ["_g"], ["_x"], name="_start", weight="_c").checkpoint()
+    n = spans.agg(F.sum("_c")).first()[0] or 0
+    if n == 0:
+        return spark.createDataFrame([(float(p), None) for p in probs], "p double, value double")
+    # Positions (n - 1) * p split into whole and fractional parts, exactly.
+    wanted = {}
+    for p in probs:
+        k = Fraction(n - 1) * Fraction(str(p))
+        wanted[p] = (math.floor(k), math.ceil(k), k - math.floor(k))
+    positions = sorted({i for lo, hi, _ in wanted.values() for i in (lo, hi)})
+    covering = None
+    for pos in positions:
+        hit = (F.col("_start") <= F.lit(pos)) & (F.lit(pos) < F.col("_start") + F.col("_c"))
+        covering = hit if covering is None else covering | hit
+    # At most two rows per probability: the order statistics around it.
+    found = spans.where(covering).select("_start", "_c", "_x").collect()
+
+    def value_at(pos: int):
+        return next(r["_x"] for r in found if r["_start"] <= pos < r["_start"] + r["_c"])
+
+    out = []
+    for p in probs:
+        lo, hi, frac = wanted[p]
+        xlo, xhi = value_at(lo), value_at(hi)
+        if exact:
+            value = float(Fraction(xlo) + Fraction(xhi - xlo) * frac)
+        else:
+            value = float(xlo) + (float(xhi) - float(xlo)) * float(frac)
+        out.append((float(p), value))
+    return spark.createDataFrame(out, "p double, value double")
 
 
 def describe_column(table_name: str, df: DataFrame, column: str) -> DataFrame:
@@ -163,10 +183,11 @@ def describe_column(table_name: str, df: DataFrame, column: str) -> DataFrame:
         F.min(c).cast("double").alias("min"),
         F.max(c).cast("double").alias("max"),
     )
-    q = exact_quantiles(df, column, QUARTILES)
+    # Three rows, one per quartile.
+    q = {r["p"]: r["value"] for r in exact_quantiles(df, column, QUARTILES).collect()}
 
     def quartile(p: float):
-        return q.where(F.col("p") == F.lit(p)).agg(F.max("value")).scalar()
+        return F.lit(q.get(p)).cast("double")
 
     return stats.select(
         F.lit(table_name).alias("table_name"),
