@@ -81,6 +81,17 @@ def prefilter_by_keys(bids: DataFrame, keys: DataFrame, key: str = "bidder_id")
     return bids
 
 
+def filter_report(bids: DataFrame, keys: DataFrame, key: str = "bidder_id") -> tuple[int, int]:
+    """Bid rows before and after a filter to ``keys`` (distinct), in one pass."""
+    marked = keys.select(key).distinct().withColumn("_kept", F.lit(1))
+    if marked.count() <= MAX_BROADCAST_KEYS:
+        marked = F.broadcast(marked)
+    row = bids.select(key).join(marked, key, "left").agg(
+        F.count(F.lit(1)).alias("before"), F.count("_kept").alias("after")
+    ).first()
+    return int(row["before"]), int(row["after"])
+
+
 def attach_labels(bids: DataFrame, train_roster: DataFrame, key: str = "bidder_id") -> DataFrame:
     """Left join adding ``outcome``; a bid matching k roster rows appears k times.
 

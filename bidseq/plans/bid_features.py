@@ -34,7 +34,8 @@ def labelled_bid_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     bids = read_bids(spark, tables_dir)
     kept = roster.filter_labelled(bids, read_train_roster(spark, tables_dir))
     out = store.write_table(kept, store.workspace(spark, "labelled_bid_filter"))
-    store.report("labelled bid filter: rows before %s, after %s", bids.count(), out.count())
+    before, after = roster.filter_report(bids, read_train_roster(spark, tables_dir))
+    store.report("labelled bid filter: rows before %s, after %s", before, after)
     return out
 
 

@@ -91,11 +91,8 @@ def labelled_sequences(spark: SparkSession, tables_dir: str, max_len: int = DEFA
     bids = read_bids(spark, tables_dir)
     train = read_train_roster(spark, tables_dir)
     built = labelled_set(spark, tables_dir, max_len)
-    store.report(
-        "roster filter: bid rows before %s, after %s",
-        bids.count(),
-        roster.filter_labelled(bids, roster.labelled_bidders(train)).count(),
-    )
+    before, after = roster.filter_report(bids, roster.labelled_bidders(train))
+    store.report("roster filter: bid rows before %s, after %s", before, after)
     return built.sequences
 
 
