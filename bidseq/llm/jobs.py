@@ -4,15 +4,46 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidseq.llm import decontaminate, packing, records, ring, simhash
+from bidseq.llm import decontaminate, fertility, language, packing, records, ring, simhash, style_tree, toxicity
 from bidseq.llm.tokens import default_tokenizer
 from bidseq.sources.store import checkpoint_dir
 from bidseq.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+
+
+def fold(folds: int) -> Column:
+    """A document's fold by the checksum of its id as text; learning leaves one fold out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(-1))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return style_tree.extract(read_table(spark, tables_dir, "pages"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; fold 2 of 4 is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = language.identify(docs, language.learn(docs.where(fold(4) != 2)))
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; labels of fold 0 of 5 are held out from learning."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = toxicity.learn(docs, read_table(spark, tables_dir, "labels").where(fold(5) != 0))
+    scored = docs.select("doc_id", (fold(5) == 0).alias("held_out"), toxicity.toxicity(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts, tokeniser measures and verdict of every document."""
+    return fertility.judge(read_table(spark, tables_dir, "documents"), default_tokenizer(PIECE_VOCABULARY))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
