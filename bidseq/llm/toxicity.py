@@ -14,6 +14,7 @@ between words makes a match that begins with a word worth more than one inside.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled texts to learn from, at most; those with the lowest hash of their id are taken.
-MAX_TOXIC = 2000
-MAX_ORDINARY = 6000
+MAX_TOXIC = 1000
+MAX_ORDINARY = 3000
 #: How many times more often wording must occur in lines of toxic texts than in others, and in how many lines.
 EXCESS = 10
 LEAST_LINES = 3
@@ -38,9 +39,15 @@ STRENGTHS = range(2, 8)
 CACHE_WORDS = 400_000
 
 
-def _lines(text: str) -> set[frozenset[bytes]]:
-    """A text's lines as sets of words; copies share lines, which then count once."""
-    return {frozenset(w.strip(MARKS) for w in line.split()) for line in text.lower().encode().split(b"\n")}
+def _new_lines(texts: list[str], seen: set[int]) -> Iterator[set[bytes]]:
+    """The words of each line not seen before; copies share lines, which then count once."""
+    for text in texts:
+        for line in text.lower().encode().split(b"\n"):
+            words = {w.strip(MARKS) for w in line.split()}
+            key = hash(frozenset(words))
+            if key not in seen:
+                seen.add(key)
+                yield words
 
 
 def _parts(word: bytes) -> set[bytes]:
@@ -51,20 +58,35 @@ def _parts(word: bytes) -> set[bytes]:
 
 def train_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
     """Dictionary texts of toxic and of ordinary wording, the most frequent words last, where matches cost least."""
-    plain = set().union(*map(_lines, ordinary))
-    harsh = set().union(*map(_lines, toxic)) - plain
-    in_harsh = Counter(p for line in harsh for p in set().union(*map(_parts, line)))
-    in_plain = Counter(p for line in plain for p in set().union(*map(_parts, line)))
-    share = EXCESS * len(harsh) / max(1, len(plain))
-    telling = {p for p, n in in_harsh.items() if n >= LEAST_LINES and n >= share * (in_plain[p] + 1)}
-    words = Counter(w for line in harsh for w in line if _parts(w) & telling)
-    common = Counter(w for line in plain for w in line if w not in words)
-
-    def joined(counts: Counter, least: int, size: int) -> bytes:
-        ranked = sorted((w for w, n in counts.items() if n >= least), key=lambda w: (counts[w], w))
-        return GAP.join(ranked)[-size:]
-
-    return joined(words, 2, TOXIC_BYTES), joined(common, 1, ORDINARY_BYTES)
+    seen: set[int] = set()
+    plain_lines = sum(1 for _ in _new_lines(ordinary, seen))
+    words: Counter = Counter()
+    parts: Counter = Counter()
+    harsh_lines = 0
+    for line in _new_lines(toxic, seen):
+        harsh_lines += 1
+        words.update(line)
+        parts.update(set().union(*map(_parts, line)))
+    parts = Counter({p: n for p, n in parts.items() if n >= LEAST_LINES})
+    common: Counter = Counter()
+    in_plain: Counter = Counter()
+    shared: dict[bytes, frozenset[bytes]] = {}
+    for line in _new_lines(ordinary, set()):
+        common.update(line)
+        for word in line:
+            if word not in shared:
+                shared[word] = frozenset(p for p in _parts(word) if p in parts)
+        in_plain.update(set().union(*filter(None, map(shared.__getitem__, line))))
+    share = EXCESS * harsh_lines / max(1, plain_lines)
+    telling = {p for p, n in parts.items() if n >= share * (in_plain[p] + 1)}
+    telling_words = {w: n for w, n in words.items() if not telling.isdisjoint(_parts(w))}
+
+    def joined(counts: dict[bytes, int], least: int, size: int) -> bytes:
+        return GAP.join(sorted((w for w in counts if counts[w] >= least), key=lambda w: (counts[w], w)))[-size:]
+
+    return joined(telling_words, 2, TOXIC_BYTES), joined(
+        {w: n for w, n in common.items() if w not in telling_words}, 1, ORDINARY_BYTES
+    )
 
 
 @dataclass
