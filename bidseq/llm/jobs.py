@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidseq.llm import decontaminate, fertility, language, packing, records, ring, simhash, style_tree, toxicity
+from bidseq.llm import backoff, decontaminate, fertility, language, packing, records, ring, simhash, style_tree, toxicity
 from bidseq.llm.tokens import default_tokenizer
 from bidseq.sources.store import checkpoint_dir
 from bidseq.sources.tables import read_table
@@ -46,6 +46,11 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fertility.judge(read_table(spark, tables_dir, "documents"), default_tokenizer(PIECE_VOCABULARY))
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stupid-backoff score of every document under trigram counts of all documents."""
+    return backoff.score(read_table(spark, tables_dir, "documents"), default_tokenizer(WORD_VOCABULARY))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
