@@ -69,7 +69,7 @@ def per_bidder_behaviour(bids: DataFrame, **skew) -> DataFrame:
         F.count(F.lit(1)).alias("bids"),
         F.min("time_diff").alias("min_time_diff"),
         F.max("time_diff").alias("max_time_diff"),
-        F.sum("time_diff").alias("sum_time_diff"),
+        F.sum(F.col("time_diff").cast("decimal(20,0)")).alias("sum_time_diff"),
         F.sum("same_auction_flag").alias("same_auction"),
         F.sum("same_device_flag").alias("same_device"),
     )
@@ -86,7 +86,7 @@ def time_diff_stats(bids: DataFrame, train_roster: DataFrame, **skew) -> DataFra
     return _labelled_behaviour(bids, train_roster, **skew).agg(
         F.min("min_time_diff").alias("min_time_diff"),
         F.max("max_time_diff").alias("max_time_diff"),
-        (F.sum("sum_time_diff") / F.sum("bids")).alias("mean_time_diff"),
+        (F.sum("sum_time_diff").cast("double") / F.sum("bids")).alias("mean_time_diff"),
     )
 
 
@@ -113,7 +113,7 @@ def behaviour_by_class(bids: DataFrame, train_roster: DataFrame, **skew) -> Data
         F.sum("bids").alias("bids"),
         F.min("min_time_diff").alias("min_time_diff"),
         F.max("max_time_diff").alias("max_time_diff"),
-        (F.sum("sum_time_diff") / F.sum("bids")).alias("mean_time_diff"),
+        (F.sum("sum_time_diff").cast("double") / F.sum("bids")).alias("mean_time_diff"),
         (F.sum("same_auction") / F.sum("bids")).alias("same_auction_rate"),
         (F.sum("same_device") / F.sum("bids")).alias("same_device_rate"),
     )

@@ -5,14 +5,13 @@ plain form is a window ``partitionBy(key).orderBy(time, bid_id)``, which puts
 all rows of a key into one task. One bidder can hold a large share of the log,
 so keys with more than ``hot_rows`` rows are split into time chunks:
 
-1. A grouped count (map-side combined) finds the hot keys; at most
-   ``max_hot_keys`` of the largest are split, which bounds the broadcast side.
+1. A grouped count (map-side combined) finds the hot keys. There is at most one
+   per ``hot_rows`` rows of the table, which bounds the broadcast side.
 2. Each hot key's time range is cut into equal-width chunks, and the window
    runs over ``(key, chunk)`` instead of ``key``.
-3. A small per-chunk summary (row count and last row, at most
-   ``max_hot_keys * max_chunks`` rows) gives each chunk its position offset
-   and the last row of the preceding chunk; a broadcast join patches the first
-   row of each chunk.
+3. A per-chunk summary (row count and last row) gives each chunk its position
+   offset and the last row of the preceding chunk; a join on the window's own
+   partitioning patches the first row of each chunk.
 
 The result is exact: chunks are contiguous ranges of the (time, tie-break)
 order, so the row before a chunk's first row is the previous chunk's last row.
@@ -28,8 +27,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_CHUNK_ROWS = 250_000
-DEFAULT_MAX_HOT_KEYS = 256
-DEFAULT_MAX_CHUNKS = 1024
 # Equal-width chunks are uneven when bids cluster in time; cutting more
 # chunks than the row count asks for evens them out.
 CHUNK_OVERSPLIT = 4
@@ -41,13 +38,11 @@ def hot_keys(
     time_col: str,
     hot_rows: int = DEFAULT_HOT_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    max_chunks: int = DEFAULT_MAX_CHUNKS,
 ) -> DataFrame:
     """Keys with more than ``hot_rows`` rows, with their chunk geometry.
 
-    Returns at most ``max_hot_keys`` rows ``(key, _tmin, _width)``; keys past
-    that cap stay on the unsplit path, so results stay exact either way.
+    Returns ``(key, _tmin, _width)``. The number of chunks follows the key's
+    rows, so a chunk stays as small for a key of any size.
     """
     stats = (
         df.groupBy(key)
@@ -57,13 +52,8 @@ def hot_keys(
             F.max(time_col).alias("_tmax"),
         )
         .where(F.col("_n") > F.lit(hot_rows))
-        .orderBy(F.col("_n").desc(), F.col(key))
-        .limit(max_hot_keys)
-    )
-    n_chunks = F.least(
-        F.lit(max_chunks).cast("long"),
-        (F.ceil(F.col("_n") / F.lit(chunk_rows)) * F.lit(CHUNK_OVERSPLIT)).cast("long"),
     )
+    n_chunks = (F.ceil(F.col("_n") / F.lit(chunk_rows)) * F.lit(CHUNK_OVERSPLIT)).cast("long")
     span = F.col("_tmax") - F.col("_tmin") + F.lit(1)
     return stats.select(
         key,
@@ -79,8 +69,6 @@ def with_previous(
     carry: Sequence[str] = (),
     hot_rows: int = DEFAULT_HOT_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    max_chunks: int = DEFAULT_MAX_CHUNKS,
 ) -> DataFrame:
     """Add ``pos`` (1-based within key), ``has_prev`` and ``prev_<c>``.
 
@@ -93,7 +81,7 @@ def with_previous(
     time_col = order[0]
     lagged = list(dict.fromkeys([time_col, *carry]))
 
-    hot = hot_keys(df, key, time_col, hot_rows, chunk_rows, max_hot_keys, max_chunks)
+    hot = hot_keys(df, key, time_col, hot_rows, chunk_rows)
     chunked = df.join(F.broadcast(hot), key, "left").withColumn(
         "_chunk",
         F.when(
@@ -127,8 +115,7 @@ def with_previous(
         .withColumn("_prev_last", F.lag("_last").over(cw))
         .select(key, "_chunk", "_offset", "_prev_last")
     )
-    # At most max_hot_keys * max_chunks rows: a proven bound for the broadcast.
-    patched = local.join(F.broadcast(summary), [key, "_chunk"], "left")
+    patched = local.join(summary, [key, "_chunk"], "left")
 
     first_in_chunk = F.col("_rn") == F.lit(1)
     from_prev_chunk = first_in_chunk & F.col("_prev_last").isNotNull()

@@ -200,12 +200,12 @@ def smote(
     k: int = 5,
     seed: int = DEFAULT_SEED,
     block_rows: int = KNN_BLOCK_ROWS,
-    approximate_above: int | None = None,
+    approximate: bool = False,
 ) -> DataFrame:
     """Add synthetic bots until bots equal humans, interpolating near bots.
 
-    Neighbours are exact up to ``approximate_above`` bots (default
-    :data:`APPROX_ABOVE`), then come from :func:`approx_neighbours`.
+    Neighbours are exact; with ``approximate`` they come from
+    :func:`approx_neighbours`, for minorities too large to compare in full.
 
     ``train`` is ``(bidder_id, label, features array<double>)``. Each synthetic
     row i draws a base bot x, one of x's k nearest bots y and u in [0, 1)
@@ -214,7 +214,6 @@ def smote(
     bots = train.where(F.col("label") == 1.0)
     counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_bots, n_humans = counts.get(1.0, 0), counts.get(0.0, 0)
-    approximate_above = APPROX_ABOVE if approximate_above is None else approximate_above
     if n_bots <= k:
         raise ValueError(f"SMOTE needs more than k={k} minority rows, found {n_bots}")
     original = train.select(
@@ -225,7 +224,7 @@ def smote(
         return original
     indexed = index_within(bots.select("bidder_id", "features").withColumn("_g", F.lit(0)), ["_g"], ["bidder_id"], "_bi")
     points = bots.select(F.col("bidder_id").alias("id"), F.col("features").alias("vec"))
-    if n_bots > approximate_above:
+    if approximate:
         knn = approx_neighbours(points, k, seed=seed)
     else:
         knn = nearest_neighbours(points, k, block_rows)
@@ -276,7 +275,8 @@ def class_weights(split: DataFrame) -> DataFrame:
     )
 
 
-APPROX_ABOVE = 50_000
+#: Points along one projection that are put side by side in one task.
+LINE_ROWS = 100_000
 
 
 def approx_neighbours(
@@ -289,16 +289,15 @@ def approx_neighbours(
     """Approximate k nearest other points: sorted neighbourhoods on random lines.
 
     Each point is projected on ``projections`` seeded random directions.
-    Along each direction the points are put in order (ordered buckets, see
-    :func:`bidseq.operators.indexing.range_bucket`), and the ``reach`` points
-    before and after each point become its candidates. Candidates are
-    reranked by exact Euclidean distance. The work is
-    ``points x projections x 2 reach`` candidate pairs, never all pairs;
-    neighbours across a bucket edge are missed on that line only.
+    Along each direction the points are numbered in order, and the ``reach``
+    points before and after each point become its candidates. Stretches of
+    ``LINE_ROWS`` points are handled apart, each with the ``reach`` points next
+    to it, so none is missed at an edge. Candidates are reranked by exact
+    Euclidean distance. The work is ``points x projections x 2 reach`` candidate
+    pairs, never all pairs, and every point gets ``k`` neighbours, or all others
+    if there are fewer.
     """
-    from bidseq.operators.indexing import range_bucket
-
-    reach = reach or 2 * k
+    reach = max(k, reach or 2 * k)
     first = points.select(F.size("vec").alias("d")).first()
     if first is None:
         return points.sparkSession.createDataFrame([], "bidder_id string, rank int, neighbour_id string, distance double")
@@ -313,16 +312,18 @@ def approx_neighbours(
         return pd.Series(list(x @ directions))
 
     lines = points.select("id", F.posexplode(project("vec")).alias("line", "at"))
-    spark = points.sparkSession
-    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lines = lines.withColumn("_b", range_bucket(lines, ["line", "at", "id"], n_buckets))
-    w = Window.partitionBy("line", "_b").orderBy("at", "id")
+    lines = index_within(lines, ["line"], ["at", "id"], "_pos")
+    stretch = max(LINE_ROWS, reach)
+    own, before, after = (F.floor((F.col("_pos") + by) / stretch) for by in (0, -reach, reach))
+    lines = lines.withColumn("_own", own).withColumn("_b", F.explode(F.array_distinct(F.array(own, before, after))))
+    w = Window.partitionBy("line", "_b").orderBy("_pos")
     near = F.array(
         *[F.lag("id", i).over(w) for i in range(1, reach + 1)],
         *[F.lead("id", i).over(w) for i in range(1, reach + 1)],
     )
     cands = (
-        lines.select("id", near.alias("_near"))
+        lines.select("id", (F.col("_b") == F.col("_own")).alias("_home"), near.alias("_near"))
+        .where("_home")
         .select("id", F.explode("_near").alias("neighbour_id"))
         .where(F.col("neighbour_id").isNotNull())
         .distinct()

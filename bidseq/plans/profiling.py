@@ -185,8 +185,9 @@ def bid_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     dedup, copies = quality.dedup_bids(read_bids(spark, tables_dir))
     out = store.workspace(spark, "bid_dedup")
+    kept = store.write_table(dedup, os.path.join(out, "bids"))
     store.write_table(copies, os.path.join(out, "quarantine"))
-    return store.write_table(dedup, os.path.join(out, "bids"))
+    return kept
 
 
 BID_DEDUP_SQL = """

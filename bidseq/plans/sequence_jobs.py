@@ -76,7 +76,7 @@ def labelled_set(spark: SparkSession, tables_dir: str, max_len: int = DEFAULT_MA
 def saved_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training dictionary saved with the labelled set, building it if none is saved."""
     try:
-        return spark.read.parquet(os.path.join(labelled_set_path(spark, tables_dir), "dictionary"))
+        return store.read_latest(spark, os.path.join(labelled_set_path(spark, tables_dir), "dictionary"))
     except AnalysisException:
         return labelled_set(spark, tables_dir).dictionary
 

@@ -6,8 +6,9 @@ neither is set and Spark runs in local mode (tests, laptops), a fresh temporary
 folder is created and registered as the checkpoint folder; on a cluster that
 case is an error, since a machine-local folder would lose work with its node.
 
-Every write replaces its target (``mode("overwrite")``), so a rerun after a
-stop never appends twice; reading the table back cuts the lineage.
+Every write goes to a folder of its own and is then named as the table's latest
+version. A rerun after a stop never appends twice, and a result that was returned
+earlier stays readable whatever runs next. Reading the table back cuts the lineage.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import logging
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,15 +48,24 @@ def workspace(spark: SparkSession, *parts: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return it read back."""
+    """Write ``df`` as the newest version of the table at ``path`` and return that version read back."""
     out = df if partitions is None else df.coalesce(partitions)
-    out.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    version = os.path.join(path, f"version-{uuid.uuid4().hex}")
+    out.write.parquet(version)
+    spark = df.sparkSession
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(os.path.join(path, "latest"))
+    return spark.read.parquet(version)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table that :func:`write_table` wrote."""
+    return spark.read.parquet(spark.read.text(os.path.join(path, "latest")).first()[0])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace a headered CSV folder (no index column) at ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(header=True, **keep).csv(path)
 
 
 def report(message: str, *args) -> None:

@@ -336,7 +336,7 @@ def test_approx_neighbours_recall_against_brute_force(spark):
 def test_smote_with_approximate_neighbours(spark):
     rows = [(f"b{i}", 1.0, [float(i), float(i)]) for i in range(8)] + [(f"h{i}", 0.0, [50.0, 50.0]) for i in range(20)]
     train = spark.createDataFrame(rows, "bidder_id string, label double, features array<double>")
-    out = prepare.smote(train, k=3, seed=42, approximate_above=0).collect()
+    out = prepare.smote(train, k=3, seed=42, approximate=True).collect()
     synth = [r for r in out if r["synthetic"]]
     assert len(synth) == 12
     assert all(0.0 <= r["features"][0] <= 7.0 and r["features"][0] == pytest.approx(r["features"][1]) for r in synth)
