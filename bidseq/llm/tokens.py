@@ -24,12 +24,56 @@ def default_tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+#: Closing marks, which are tokens of their own after a word of letters.
+CLOSING = ".,;:!?%$#*&"
+#: Words on which the direct way must agree with the whole tokeniser before it is used.
+PROBES = ["The", "worthlessness", "Größe", "été", "ñandú", "end.", "really?!", "Noise***", "Übermaß,"]
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies use for each byte: printable ones stand for themselves."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
 def _load_word_bpe(path: str) -> Encode:
+    """Encode words with a tokeniser file.
+
+    Most words are Latin letters with closing marks at most. Their parts go
+    straight to the tokeniser's model, which takes a third of the time of the
+    whole tokeniser; all other words take the whole way.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    model, letters, marks = tokenizer.model, _byte_letters(), {}
+    stems: dict[str, list[int]] = {}
+
+    def whole(words: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def direct(word: str) -> list[int] | None:
+        stem = word.rstrip(CLOSING)
+        if not stem.isalpha() or max(stem) > "\xff":
+            return None
+        tail = word[len(stem) :]
+        if tail and tail not in marks:
+            marks[tail] = whole([tail])[0]
+        stem = stem.lower()
+        if stem not in stems:
+            if len(stems) >= CACHE_WORDS:
+                stems.clear()
+            stems[stem] = [t.id for t in model.tokenize(stem.encode().decode("latin-1").translate(letters))]
+        return stems[stem] + marks[tail] if tail else stems[stem]
+
+    def encode(words: list[str]) -> list[list[int]]:
+        found = [direct(w) for w in words]
+        rest = iter(whole([w for w, ids in zip(words, found) if ids is None]))
+        return [next(rest) if ids is None else ids for ids in found]
+
+    return encode if encode(PROBES) == whole(PROBES) else whole
 
 
 def _load_pieces(path: str) -> Encode:
