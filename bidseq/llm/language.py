@@ -34,7 +34,7 @@ def codewords(languages: int) -> np.ndarray:
     """
     if languages <= 5:
         bits = range(1, 1 << max(0, languages - 1))
-        return np.array([[1 if b >> k & 1 else -1 for b in bits] for k in range(languages)]).reshape(languages, -1)
+        return np.array([[1 if b >> k & 1 else -1 for b in bits] for k in range(languages)]).reshape(languages, len(bits))
     draw, length = np.random.default_rng(5), 15 * int(np.ceil(np.log2(languages)))
     codes = [draw.choice([-1, 1], (languages, length)) for _ in range(50)]
     codes = [c[:, np.abs(c.sum(axis=0)) < languages] for c in codes]

@@ -29,7 +29,7 @@ VIRTUAL_NODES = 64
 def clockwise_shards(spark: SparkSession, shards: int, cells: int = CELLS, nodes: int = VIRTUAL_NODES) -> DataFrame:
     """``cell, tries``: the shards in the order in which a walk clockwise from the cell meets them."""
     points = spark.range(shards * nodes).select(
-        (F.col("id") % shards).cast("int").alias("shard"),
+        F.floor(F.col("id") / nodes).cast("int").alias("shard"),
         F.pmod(F.xxhash64(F.lit("node"), "id"), F.lit(cells)).cast("int").alias("point"),
     )
     spots = points.groupBy("shard").agg(F.array_sort(F.collect_set("point")).alias("points"))
