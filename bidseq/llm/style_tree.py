@@ -22,6 +22,8 @@ from html.parser import HTMLParser
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidseq.sources.store import workspace, write_table
+
 #: A branch is removed below this share of the importance it is measured against.
 LEAST_IMPORTANCE = 0.4
 #: Weight of content against layout in the entropy of a node that has children.
@@ -222,7 +224,9 @@ def extract(pages: DataFrame) -> DataFrame:
     space, blocks follow in page order with one line break between them. A null or
     empty page has an empty text. Pages with a null or odd url form one site.
     Repeated rows are read one by one, other columns are ignored, no rows give no
-    rows. The list of removed branches is joined by host, not sent to all tasks.
+    rows. Each site's list of removed branches is written to the workspace first: Spark
+    then knows its size, sends it to all tasks only if it is small, and otherwise
+    splits the pages of a large site over several tasks of the join.
     """
 
     def run(batches):
@@ -237,5 +241,6 @@ def extract(pages: DataFrame) -> DataFrame:
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), *columns], ["page_id", "url", "text", "n_chars"])
 
     sited = pages.select(F.col("page_id").cast("long"), "url", "html", _host().alias("host"))
-    joined = sited.join(low_branches(sited.select("host", "html")), "host", "left").select("page_id", "url", "html", "removed")
+    removed = write_table(low_branches(sited.select("host", "html")), workspace(pages.sparkSession, "removed-branches"))
+    joined = sited.join(removed, "host", "left").select("page_id", "url", "html", "removed")
     return joined.mapInArrow(run, "page_id long, url string, text string, n_chars long")
