@@ -17,6 +17,7 @@ one article on many pages keeps it.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -114,6 +115,7 @@ def _label(tag: str, attrs: dict) -> str:
     return ".".join([tag, *names]) + (f"@{role}" if role else "") + ("!" if hidden else "")
 
 
+@lru_cache(1 << 16)
 def is_noise(path: tuple[str, ...]) -> bool:
     """Whether the markup of an element or of one around it names it boilerplate."""
     inside = False
@@ -135,18 +137,17 @@ def article_of(path: tuple[str, ...]) -> tuple[str, ...] | None:
     return None
 
 
-def branches(page: Page) -> list[tuple[str, str | None, str, str]]:
-    """Each branch of a page not named boilerplate: path, article around it, layout and content."""
+def branches(blocks: list[tuple[tuple[str, ...], str]], children: dict) -> list[tuple[str, int, int, int, bool]]:
+    """Each branch around the given blocks: path, characters of it that lead to the article, layout, content, has children."""
     below: dict[tuple[str, ...], list[str]] = {}
-    for path, text in page.blocks:
+    for path, text in blocks:
         for depth in range(1, len(path) + 1):
             below.setdefault(path[:depth], []).append(text)
     rows = []
     for path, texts in below.items():
-        if not is_noise(path):
-            article = article_of(path)
-            layout = " ".join(page.children.get(path, []))
-            rows.append(("/".join(path), article and "/".join(article), layout, "\n".join(texts)))
+        inner = children.get(path, [])
+        article = "/".join(article_of(path) or ())
+        rows.append(("/".join(path), len(article), hash_of(" ".join(inner)), hash_of("\n".join(texts)), bool(inner)))
     return rows
 
 
@@ -154,49 +155,59 @@ def _host(url: str = "url"):
     return F.lower(F.coalesce(F.regexp_extract(url, r"^\w+://([^/?#]+)", 1), F.lit("")))
 
 
-def low_branches(pages: DataFrame) -> DataFrame:
-    """``host, removed``: the paths of each site's branches of low importance, from ``pages(host, html)``."""
+def parse(pages: DataFrame) -> DataFrame:
+    """``page_id, url, host, paths, texts, nodes``: what the markup of each page doesn't name boilerplate."""
+    import pyarrow as pa
 
-    def run(batches):
-        import pyarrow as pa
+    node = [("path", pa.string()), ("lead", pa.int32()), ("layout", pa.int64()), ("content", pa.int64()), ("inner", pa.bool_())]
 
+    def run(batches):
         for batch in batches:
-            rows = [
-                (host, path, article, hash_of(layout), hash_of(content), bool(layout))
-                for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())
-                for path, article, layout, content in branches(Page(html or ""))
-            ]
-            columns = zip(*rows) if rows else ((),) * 6
-            types = [pa.string()] * 3 + [pa.int64()] * 2 + [pa.bool_()]
-            names = ["host", "path", "article", "layout", "content", "inner"]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names)
-
-    kind = "host string, path string, article string, layout long, content long, inner boolean"
-    nodes = pages.mapInArrow(run, kind)
+            paths, texts, nodes = [], [], []
+            for html in batch.column("html").to_pylist():
+                page = Page(html or "")
+                blocks = [(path, text) for path, text in page.blocks if not is_noise(path)]
+                paths.append(["/".join(path) for path, _ in blocks])
+                texts.append([text for _, text in blocks])
+                nodes.append(branches(blocks, page.children))
+            strings = pa.list_(pa.string())
+            columns = [pa.array(paths, strings), pa.array(texts, strings), pa.array(nodes, pa.list_(pa.struct(node)))]
+            kept = ["page_id", "url", "host"]
+            yield pa.record_batch([*(batch.column(c) for c in kept), *columns], [*kept, "paths", "texts", "nodes"])
+
+    kind = "struct<path: string, lead: int, layout: long, content: long, inner: boolean>"
+    sited = pages.select(F.col("page_id").cast("long"), "url", "html", _host().alias("host"))
+    return sited.mapInArrow(
+        run, f"page_id long, url string, host string, paths array<string>, texts array<string>, nodes array<{kind}>"
+    )
+
+
+def low_branches(parsed: DataFrame) -> DataFrame:
+    """``host, removed``: the paths of each site's branches of low importance, from what :func:`parse` gives."""
+    nodes = parsed.select("host", F.inline("nodes"))
     # Counted per value first, so a site with most of all pages is summed up before it is gathered.
     features = nodes.select(
-        "host", "path", "article", "inner", F.explode(F.array(F.struct(F.lit("layout").alias("of"), F.col("layout").alias("value")), F.struct(F.lit("content").alias("of"), F.col("content").alias("value")))).alias("feature")
+        "host", "path", "lead", "inner", F.expr("stack(2, 'layout', layout, 'content', content) AS (of, value)")
     )
-    counted = features.groupBy("host", "path", "feature.of", "feature.value").agg(
-        F.count(F.lit(1)).alias("n"), F.first("article").alias("article"), F.max("inner").alias("inner")
+    counted = features.groupBy("host", "path", "of", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.max("lead").alias("lead"), F.max("inner").alias("inner")
     )
     spread = counted.groupBy("host", "path", "of").agg(
-        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("weighted"), F.first("article").alias("article"), F.max("inner").alias("inner")
+        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("weighted"), F.max("lead").alias("lead"), F.max("inner").alias("inner")
     )
     entropy = F.when(F.col("pages") > 1, 1 - F.col("weighted") / (F.col("pages") * F.log("pages"))).otherwise(1.0)
     believed = (F.col("pages") * entropy + PRIOR_PAGES) / (F.col("pages") + PRIOR_PAGES)
     node = spread.withColumn("entropy", believed).groupBy("host", "path").agg(
-        F.first("article").alias("article"),
+        F.max("lead").alias("lead"),
         F.max("inner").alias("inner"),
         F.max(F.when(F.col("of") == "layout", F.col("entropy"))).alias("layout"),
         F.max(F.when(F.col("of") == "content", F.col("entropy"))).alias("content"),
     )
     mixed = CONTENT_WEIGHT * F.col("content") + (1 - CONTENT_WEIGHT) * F.greatest("layout", "content")
-    tree = node.select("host", "path", "article", F.when(F.col("inner"), mixed).otherwise(F.col("content")).alias("importance"))
-    best = tree.groupBy("host", F.coalesce("article", F.lit("")).alias("within")).agg(
-        F.max(F.when(F.col("article").isNull() | (F.col("article") == F.col("path")), F.col("importance"))).alias("best")
-    )
-    measured = tree.withColumn("within", F.coalesce("article", F.lit(""))).join(best, ["host", "within"])
+    within = F.expr("substring(path, 1, lead)")
+    tree = node.select("host", "path", within.alias("within"), F.when(F.col("inner"), mixed).otherwise(F.col("content")).alias("importance"))
+    best = tree.groupBy("host", "within").agg(F.max(F.when(F.col("within").isin("", F.col("path")), F.col("importance"))).alias("best"))
+    measured = tree.join(best, ["host", "within"])
     low = measured.where(F.col("importance") < LEAST_IMPORTANCE * F.col("best"))
     return low.groupBy("host").agg(F.collect_list("path").alias("removed"))
 
@@ -207,14 +218,12 @@ def hash_of(text: str) -> int:
     return xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
 
 
-def main_text(html: str, removed: list[str] | None = None) -> str:
-    """The blocks that remain of a page, joined by line breaks."""
-    low = {tuple(path.split("/")) for path in removed or ()}
-    kept = []
-    for path, text in Page(html).blocks:
-        if not is_noise(path) and not any(path[:depth] in low for depth in range(1, len(path) + 1) if low):
-            kept.append(text)
-    return "\n".join(kept)
+def remaining(paths: list[str], texts: list[str], removed: list[str] | None) -> str:
+    """The blocks of a page outside its removed branches, joined by line breaks."""
+    if removed:
+        inside = tuple(f"{path}/" for path in removed)
+        texts = [text for path, text in zip(paths, texts) if not f"{path}/".startswith(inside)]
+    return "\n".join(texts)
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -224,23 +233,21 @@ def extract(pages: DataFrame) -> DataFrame:
     space, blocks follow in page order with one line break between them. A null or
     empty page has an empty text. Pages with a null or odd url form one site.
     Repeated rows are read one by one, other columns are ignored, no rows give no
-    rows. Each site's list of removed branches is written to the workspace first: Spark
-    then knows its size, sends it to all tasks only if it is small, and otherwise
-    splits the pages of a large site over several tasks of the join.
+    rows. Pages are parsed once and written to the workspace. So is each site's list
+    of removed branches: Spark then knows its size, sends it to all tasks only if it
+    is small, and otherwise splits the pages of a large site over several tasks.
     """
 
     def run(batches):
         import pyarrow as pa
 
         for batch in batches:
-            texts = [
-                main_text(html or "", removed)
-                for html, removed in zip(batch.column("html").to_pylist(), batch.column("removed").to_pylist())
-            ]
+            texts = list(map(remaining, *(batch.column(c).to_pylist() for c in ("paths", "texts", "removed"))))
             columns = [pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())]
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), *columns], ["page_id", "url", "text", "n_chars"])
 
-    sited = pages.select(F.col("page_id").cast("long"), "url", "html", _host().alias("host"))
-    removed = write_table(low_branches(sited.select("host", "html")), workspace(pages.sparkSession, "removed-branches"))
-    joined = sited.join(removed, "host", "left").select("page_id", "url", "html", "removed")
+    folder = workspace(pages.sparkSession, "page-branches")
+    parsed = write_table(parse(pages), f"{folder}/parsed")
+    removed = write_table(low_branches(parsed), f"{folder}/removed")
+    joined = parsed.join(removed, "host", "left").select("page_id", "url", "paths", "texts", "removed")
     return joined.mapInArrow(run, "page_id long, url string, text string, n_chars long")
