@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidseq.sources.store import checkpoint_dir
+from bidseq.sources.store import checkpoint_dir, workspace, write_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours to its smallest one, then its smaller neighbours and itself to
     its smallest one. What is left are stars around each component's smallest
     node. Each step is a grouped minimum (combined before the shuffle) and a
-    join, which Spark can split where a node has very many links.
+    join. The minima are written to the workspace in between: both sides of the
+    join are then shuffled for it, and Spark can split a node with very many links.
     """
     checkpoint_dir(links.sparkSession)
     edges = _downward(links.where("a <> b")).checkpoint()
@@ -36,6 +37,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _stored(least: DataFrame) -> DataFrame:
+    return write_table(least, workspace(least.sparkSession, "least-neighbours"))
+
+
 def _downward(edges: DataFrame) -> DataFrame:
     """Each link once, from its larger end ``a`` to its smaller end ``b``."""
     return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -45,10 +50,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
     larger = edges.select(F.col("b").alias("a"), F.col("a").alias("larger"))
-    return _downward(larger.join(least, "a").select(F.col("larger").alias("a"), F.col("least").alias("b")))
+    return _downward(larger.join(_stored(least), "a").select(F.col("larger").alias("a"), F.col("least").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    least = _stored(edges.groupBy("a").agg(F.min("b").alias("least")))
     moved = edges.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return _downward(moved.union(least.select("a", F.col("least").alias("b"))))

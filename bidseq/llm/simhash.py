@@ -29,12 +29,12 @@ from __future__ import annotations
 from functools import cache
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidseq.llm.components import connected_components
 from bidseq.llm.tokens import utf8
-from bidseq.sources.store import checkpoint_dir
+from bidseq.sources.store import checkpoint_dir, workspace, write_table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -144,8 +144,10 @@ def close_links(nodes: DataFrame, max_bits: int = MAX_BITS, paired: int = PAIRED
     if not 0 <= max_bits <= 2:
         raise ValueError("the Golay keys find fingerprints up to two bits apart")
     checkpoint_dir(nodes.sparkSession)
-    sized = _with_keys(nodes).withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("key")))
-    shared = sized.where("members > 1").checkpoint()
+    keyed = _with_keys(nodes)
+    # Counted apart and stored, so that Spark can split a key with very many fingerprints in the join.
+    sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = keyed.join(write_table(sizes, workspace(nodes.sparkSession, "key-sizes")), "key").checkpoint()
     few = shared.where(F.col("members") <= paired)
     left = few.select("key", F.col("fingerprint").alias("x"), F.col("node").alias("a"))
     right = few.select("key", F.col("fingerprint").alias("y"), F.col("node").alias("b"))
