@@ -1,16 +1,17 @@
 """Read delivered CSV files under a declared schema, never inferring types.
 
-Columns bind by header name, not position (Spark applies an explicit CSV
-schema by position, so files are read as text and cast here). Extra columns
-are dropped; a missing declared column is an error. In every column the null
-tokens below become null; other text is kept byte for byte. A value that is
-not a null token and does not parse as its declared type sends the whole row
-to the quarantine instead of turning into a null.
+Columns bind by each file's own header, not by position, so files may order
+their columns differently. Extra columns are dropped; a missing declared column
+is an error. In text columns the null tokens below become null; other text is
+kept byte for byte. A row goes to the quarantine if a value does not parse as its
+declared type or if it has fewer or more fields than its file's header. An empty
+cell is a missing value in every column.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,46 +27,51 @@ class Ingested:
     quarantine: DataFrame
 
 
+def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files at ``path`` by their header line."""
+    lines = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("at"),
+    )
+    first = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    return {r.header: r.files for r in first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()}
+
+
+def _read_alike(spark: SparkSession, files: list[str], schema: T.StructType, multi_line: bool) -> DataFrame:
+    """The declared columns as text, and ``_malformed`` for rows of another length, of files with one header."""
+    # Without column pruning Spark compares every row with the whole header.
+    options = {"header": True, "multiLine": multi_line, "columnPruning": False, "columnNameOfCorruptRecord": "_malformed"}
+    options |= {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    names = spark.read.options(**options).csv(files[0]).columns
+    missing = [f.name for f in schema.fields if f.name not in names]
+    if missing:
+        raise ValueError(f"delivered files lack declared columns: {missing}")
+    text = T.StructType([T.StructField(name, T.StringType()) for name in [*names, "_malformed"]])
+    return spark.read.schema(text).options(**options).csv(files).select(*schema.names, "_malformed")
+
+
 def read_delivered_csv(
     spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False
 ) -> Ingested:
     """Typed rows and quarantined rows of the CSV files at ``path``.
 
-    The quarantine keeps the raw text of every declared column plus
-    ``reason``, the first column that failed to parse.
+    The quarantine keeps the text of every declared column plus ``reason``: the
+    first column that failed to parse, or ``malformed row``.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", multi_line)
-        .option("enforceSchema", False)
-        .csv(path)
-    )
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise ValueError(f"delivered files lack declared columns: {missing}")
-    text = raw.select(
-        *[
-            F.when(F.col(f"`{f.name}`").isin(*NULL_TOKENS), F.lit(None).cast("string"))
-            .otherwise(F.col(f"`{f.name}`"))
-            .alias(f.name)
-            for f in schema.fields
-        ]
-    )
-    failures = []
+    headers = _headers(spark, path)
+    if not headers:
+        raise ValueError(f"no delivered file has a header: {path}")
+    raw = reduce(DataFrame.union, [_read_alike(spark, files, schema, multi_line) for files in headers.values()])
     typed = []
+    failures = [F.when(F.col("_malformed").isNotNull(), F.lit("malformed row"))]
     for f in schema.fields:
+        value = F.col(f.name)
         if isinstance(f.dataType, T.StringType):
-            typed.append(F.col(f.name))
+            typed.append(F.when(~value.isin(*NULL_TOKENS), value).alias(f.name))
             continue
-        parsed = F.col(f.name).try_cast(f.dataType)
+        parsed = value.try_cast(f.dataType)
         typed.append(parsed.alias(f.name))
-        failures.append(F.when(F.col(f.name).isNotNull() & parsed.isNull(), F.lit(f.name)))
-    reason = F.coalesce(*failures) if failures else F.lit(None).cast("string")
-    checked = text.withColumn("_reason", reason)
-    rows = checked.where(F.col("_reason").isNull()).select(*typed)
-    quarantine = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    return Ingested(rows, quarantine)
+        failures.append(F.when((value != "") & parsed.isNull(), F.lit(f.name)))
+    checked = raw.withColumn("reason", F.coalesce(*failures))
+    return Ingested(checked.where("reason is null").select(*typed), checked.where("reason is not null").drop("_malformed"))

@@ -46,6 +46,19 @@ def test_csv_binds_by_header_and_quarantines(spark):
     assert len(bad) == 1 and bad[0]["reason"] == "time" and bad[0]["bidder_id"] == "B"
 
 
+def test_csv_rows_that_do_not_fit_are_quarantined(spark):
+    # Two files with different column orders; damaged rows made up for the test.
+    folder = _write_csv("bid_id,bidder_id,time\n1,A,100\nNA,B,101\n3,C\n4,D,103,x\n5,N/A,\n")
+    with open(os.path.join(folder, "part-1.csv"), "w", encoding="utf-8") as f:
+        f.write("time,bidder_id,bid_id\n200,E,6\nN/A,F,7\n")
+    fields = [BIDS_SCHEMA[c] for c in ("bid_id", "bidder_id", "time")]
+    got = read_delivered_csv(spark, folder, type(BIDS_SCHEMA)(fields))
+    assert {tuple(r) for r in got.rows.collect()} == {(1, "A", 100), (5, None, None), (6, "E", 200)}
+    reasons = {r.bidder_id: r.reason for r in got.quarantine.collect()}
+    assert reasons == {"B": "bid_id", "C": "malformed row", "D": "malformed row", "F": "time"}
+    assert (got.rows.count(), got.quarantine.count()) == (3, 4)
+
+
 def test_csv_missing_declared_column_fails(spark):
     with pytest.raises(ValueError):
         read_delivered_csv(spark, _write_csv("bid_id,bidder_id\n1,A\n"), BIDS_SCHEMA)
