@@ -107,8 +107,11 @@ def attach_labels(bids: DataFrame, train_roster: DataFrame, key: str = "bidder_i
 
 
 def bidders_without_bids(roster: DataFrame, bids: DataFrame, key: str = "bidder_id") -> DataFrame:
-    """Distinct roster bidder ids that match no bid."""
-    return roster.select(key).distinct().join(bids.select(key), key, "left_anti")
+    """Distinct roster bidder ids that match no bid.
+
+    Bid keys are made distinct before the join, so a busy bidder's bids never meet in one task.
+    """
+    return roster.select(key).distinct().join(bids.select(key).distinct(), key, "left_anti")
 
 
 def roster_issues(train_roster: DataFrame, bids: DataFrame, key: str = "bidder_id") -> DataFrame:
