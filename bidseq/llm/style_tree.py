@@ -9,9 +9,11 @@ most. Branches of low importance are removed from every page of the host.
 
 Importance is the node's entropy weighted by what its markup says of it:
 navigation, headers, footers, asides, forms, adverts and reader comments weigh
-nothing, which also settles sites with too few pages to compare. Inside an
-article, a branch is measured against the article itself, so a site that repeats
-one article on many pages keeps it.
+little, which also settles sites with too few pages to compare. Such a name says
+nothing about an element that holds the page's article or most of the text, as in
+``<body class="no-sidebar">`` or a page inside one form. Inside an article, a
+branch is measured against the article itself, so a site that repeats one article
+on many pages keeps it.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from bidseq.sources.store import workspace, write_table
 LEAST_IMPORTANCE = 0.4
 #: Weight of content against layout in the entropy of a node that has children.
 CONTENT_WEIGHT = 0.7
+#: Weight of a branch whose markup names it boilerplate, unless it holds most of the text.
+NAMED_WEIGHT = 0.1
 #: Pages' worth of belief that a node is important before the site's own pages count.
 PRIOR_PAGES = 5
 
@@ -116,38 +120,94 @@ def _label(tag: str, attrs: dict) -> str:
 
 
 @lru_cache(1 << 16)
-def is_noise(path: tuple[str, ...]) -> bool:
-    """Whether the markup of an element or of one around it names it boilerplate."""
-    inside = False
-    for label in path:
-        tag, *names = label.rstrip("!").partition("@")[0].split(".")
-        if label.endswith("!") or tag in NOISE_TAGS or label.rstrip("!").partition("@")[2] in NOISE_ROLES:
-            return True
-        if tag == "header" and not inside or any(w in NOISE_NAMES for name in names for w in _NAME.findall(name)):
-            return True
-        inside = inside or tag in CONTENT_TAGS
-    return False
-
-
-def article_of(path: tuple[str, ...]) -> tuple[str, ...] | None:
-    """The path of the outermost article or main element around a block."""
-    for depth, label in enumerate(path):
-        if label.partition(".")[0].partition("@")[0] in CONTENT_TAGS:
-            return path[: depth + 1]
-    return None
-
-
-def branches(blocks: list[tuple[tuple[str, ...], str]], children: dict) -> list[tuple[str, int, int, int, bool]]:
-    """Each branch around the given blocks: path, characters of it that lead to the article, layout, content, has children."""
-    below: dict[tuple[str, ...], list[str]] = {}
+def is_named(path: tuple[str, ...]) -> bool:
+    """Whether the markup of an element itself, the last of its path, names it boilerplate."""
+    *around, label = path
+    shown, _, role = label.rstrip("!").partition("@")
+    tag, *names = shown.split(".")
+    if label.endswith("!") or tag in NOISE_TAGS or role in NOISE_ROLES:
+        return True
+    if tag == "header" and not any(map(is_content, around)):
+        return True
+    return any(w in NOISE_NAMES for name in names for w in _NAME.findall(name))
+
+
+def is_content(label: str) -> bool:
+    return re.split(r"[.@!]", label, maxsplit=1)[0] in CONTENT_TAGS
+
+
+def article_of(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path of the outermost article or main element around a block, or an empty one."""
+    return next((path[: depth + 1] for depth, label in enumerate(path) if is_content(label)), ())
+
+
+def named_around(path: tuple[str, ...]) -> int:
+    return sum(is_named(path[:depth]) for depth in range(1, len(path) + 1))
+
+
+def main_elements(blocks: list[tuple[tuple[str, ...], str]], held: dict[tuple[str, ...], int]) -> list[tuple[str, ...]]:
+    """The paths of the elements that hold the page's article, the whole page if it marks none.
+
+    Of several articles it is the first with the fewest boilerplate names around it,
+    of nested ones the innermost. An inner article behind such a name may be a
+    reader comment: it is left out if there is more text without a name, and counts
+    beside the outer one if it is less than half of that.
+    """
+    contents = [path for path in held if path and is_content(path[-1])]
+    if not contents:
+        return [()]
+    found = [min(contents, key=named_around)]
+    while inner := [path for path in contents if len(path) > len(found[-1]) and path[: len(found[-1])] == found[-1]]:
+        outer, best = found[-1], min(inner, key=named_around)
+        if named_around(best) > named_around(outer) and 2 * held[best] <= held[outer]:
+            inside = [(path, text) for path, text in blocks if path[: len(outer)] == outer]
+            if sum(len(text) for path, text in inside if named_around(path) == named_around(outer)) > held[best]:
+                break
+            found.append(best)
+        else:
+            found[-1] = best
+    return found
+
+
+def marked(blocks: list[tuple[tuple[str, ...], str]]) -> list[tuple[str, ...]]:
+    """The blocks' paths, with ``~`` before each element that is named boilerplate and doesn't hold the main text.
+
+    The main text is the article. Inside it, and on pages without one, it is what
+    holds more than half of the characters.
+    """
+    held: dict[tuple[str, ...], int] = {(): 0}
     for path, text in blocks:
+        for depth in range(len(path) + 1):
+            held[path[:depth]] = held.get(path[:depth], 0) + len(text)
+    articles = main_elements(blocks, held)
+
+    def holds(path: tuple[str, ...]) -> bool:
+        return any(a[: len(path)] == path or path[: len(a)] == a and 2 * held[path] > held[a] for a in articles)
+
+    labels = {path: f"~{path[-1]}" if is_named(path) and not holds(path) else path[-1] for path in held if path}
+    return [tuple(labels[path[:depth]] for depth in range(1, len(path) + 1)) for path, _ in blocks]
+
+
+def branches(blocks: list[tuple[tuple[str, ...], str]], paths: list[tuple[str, ...]], children: dict) -> list[tuple]:
+    """Each branch around the given blocks, whose marked paths are ``paths``.
+
+    A row has the path, the characters of it that lead to the article, layout,
+    content, whether it has children, whether it is marked, its characters of text
+    and those of the page.
+    """
+    below: dict[tuple[str, ...], list[str]] = {}
+    plain: dict[tuple[str, ...], tuple[str, ...]] = {}
+    for (path, text), own in zip(blocks, paths):
         for depth in range(1, len(path) + 1):
-            below.setdefault(path[:depth], []).append(text)
+            below.setdefault(own[:depth], []).append(text)
+            plain[own[:depth]] = path[:depth]
+    total = sum(len(text) for _, text in blocks)
     rows = []
     for path, texts in below.items():
-        inner = children.get(path, [])
-        article = "/".join(article_of(path) or ())
-        rows.append(("/".join(path), len(article), hash_of(" ".join(inner)), hash_of("\n".join(texts)), bool(inner)))
+        inner = children.get(plain[path], [])
+        lead = len("/".join(article_of(path)))
+        layout, content = hash_of(" ".join(inner)), hash_of("\n".join(texts))
+        rows.append(("/".join(path), lead, layout, content, bool(inner), path[-1].startswith("~"), sum(map(len, texts)), total))
     return rows
 
 
@@ -156,26 +216,27 @@ def _host(url: str = "url"):
 
 
 def parse(pages: DataFrame) -> DataFrame:
-    """``page_id, url, host, paths, texts, nodes``: what the markup of each page doesn't name boilerplate."""
+    """``page_id, url, host, paths, texts, nodes``: the text blocks of each page and the branches around them."""
     import pyarrow as pa
 
     node = [("path", pa.string()), ("lead", pa.int32()), ("layout", pa.int64()), ("content", pa.int64()), ("inner", pa.bool_())]
+    node += [("named", pa.bool_()), ("chars", pa.int64()), ("page_chars", pa.int64())]
 
     def run(batches):
         for batch in batches:
             paths, texts, nodes = [], [], []
             for html in batch.column("html").to_pylist():
                 page = Page(html or "")
-                blocks = [(path, text) for path, text in page.blocks if not is_noise(path)]
-                paths.append(["/".join(path) for path, _ in blocks])
-                texts.append([text for _, text in blocks])
-                nodes.append(branches(blocks, page.children))
+                own = marked(page.blocks)
+                paths.append(["/".join(path) for path in own])
+                texts.append([text for _, text in page.blocks])
+                nodes.append(branches(page.blocks, own, page.children))
             strings = pa.list_(pa.string())
             columns = [pa.array(paths, strings), pa.array(texts, strings), pa.array(nodes, pa.list_(pa.struct(node)))]
             kept = ["page_id", "url", "host"]
             yield pa.record_batch([*(batch.column(c) for c in kept), *columns], [*kept, "paths", "texts", "nodes"])
 
-    kind = "struct<path: string, lead: int, layout: long, content: long, inner: boolean>"
+    kind = "struct<path: string, lead: int, layout: long, content: long, inner: boolean, named: boolean, chars: long, page_chars: long>"
     sited = pages.select(F.col("page_id").cast("long"), "url", "html", _host().alias("host"))
     return sited.mapInArrow(
         run, f"page_id long, url string, host string, paths array<string>, texts array<string>, nodes array<{kind}>"
@@ -187,25 +248,26 @@ def low_branches(parsed: DataFrame) -> DataFrame:
     nodes = parsed.select("host", F.inline("nodes"))
     # Counted per value first, so a site with most of all pages is summed up before it is gathered.
     features = nodes.select(
-        "host", "path", "lead", "inner", F.expr("stack(2, 'layout', layout, 'content', content) AS (of, value)")
-    )
-    counted = features.groupBy("host", "path", "of", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.max("lead").alias("lead"), F.max("inner").alias("inner")
+        "host", "path", "lead", "inner", "named", "chars", "page_chars", F.expr("stack(2, 'layout', layout, 'content', content) AS (of, value)")
     )
+    same = [F.max(name).alias(name) for name in ("lead", "inner", "named")]
+    same += [F.sum(name).alias(name) for name in ("chars", "page_chars")]
+    counted = features.groupBy("host", "path", "of", "value").agg(F.count(F.lit(1)).alias("n"), *same)
     spread = counted.groupBy("host", "path", "of").agg(
-        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("weighted"), F.max("lead").alias("lead"), F.max("inner").alias("inner")
+        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("weighted"), *same
     )
     entropy = F.when(F.col("pages") > 1, 1 - F.col("weighted") / (F.col("pages") * F.log("pages"))).otherwise(1.0)
     believed = (F.col("pages") * entropy + PRIOR_PAGES) / (F.col("pages") + PRIOR_PAGES)
     node = spread.withColumn("entropy", believed).groupBy("host", "path").agg(
-        F.max("lead").alias("lead"),
-        F.max("inner").alias("inner"),
+        *same,
         F.max(F.when(F.col("of") == "layout", F.col("entropy"))).alias("layout"),
         F.max(F.when(F.col("of") == "content", F.col("entropy"))).alias("content"),
     )
     mixed = CONTENT_WEIGHT * F.col("content") + (1 - CONTENT_WEIGHT) * F.greatest("layout", "content")
     within = F.expr("substring(path, 1, lead)")
-    tree = node.select("host", "path", within.alias("within"), F.when(F.col("inner"), mixed).otherwise(F.col("content")).alias("importance"))
+    weight = F.when(F.col("named") & (2 * F.col("chars") <= F.col("page_chars")), NAMED_WEIGHT).otherwise(1.0)
+    importance = weight * F.when(F.col("inner"), mixed).otherwise(F.col("content"))
+    tree = node.select("host", "path", within.alias("within"), importance.alias("importance"))
     best = tree.groupBy("host", "within").agg(F.max(F.when(F.col("within").isin("", F.col("path")), F.col("importance"))).alias("best"))
     measured = tree.join(best, ["host", "within"])
     low = measured.where(F.col("importance") < LEAST_IMPORTANCE * F.col("best"))

@@ -231,3 +231,18 @@ def test_main_text_without_boilerplate(spark):
     found = {r.page_id: r for r in style_tree.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(found[n].text == f"Story {n} & more text\nSecond {prose(n, 8)}" for n in range(40))
     assert (found[40].text, found[41].n_chars, found[42].text) == ("", 0, "Hi\nOne two")
+
+
+def test_main_text_in_elements_named_like_boilerplate(spark):
+    text = prose(1, 60)
+    article = f"<article><p>{text}</p></article>"
+    bodies = [
+        f"<body class='no-sidebar'><nav>Home</nav>{article}<footer>us</footer>",
+        f"<body><nav>Home</nav><div id='content-sidebar-wrap'><main>{article}</main></div><footer>us</footer>",
+        f"<body><main><div class='has-header'><nav>Home</nav><p>{text}</p></div></main><div class='comments'><article>Nice</article></div>",
+        f"<body><form><nav>Home</nav><div class='has-header'><p>{text}</p></div><footer>us</footer></form>",
+    ]
+    rows = [(n, f"http://{n}.example/", f"<html>{body}</body></html>") for n, body in enumerate(bodies)]
+    rows += [(10 + n, f"http://many.example/{n}", rows[n % 4][2].replace(text, prose(n, 60))) for n in range(40)]
+    found = {r.page_id: r.text for r in style_tree.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {n: text for n in range(4)} | {10 + n: prose(n, 60) for n in range(40)}
