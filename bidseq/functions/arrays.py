@@ -1,4 +1,4 @@
-"""Array expressions for sequences: padding, flattening, reshaping, distances."""
+"""Array expressions for sequences: padding, flattening, reshaping, interpolation."""
 
 from __future__ import annotations
 
@@ -30,13 +30,6 @@ def unflatten(flat: Column, width: int) -> Column:
     ).otherwise(F.array().cast("array<array<double>>"))
 
 
-def squared_distance(a: Column, b: Column) -> Column:
-    """Sum of squared element differences of two equal-length arrays."""
-    return F.aggregate(
-        F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v
-    )
-
-
 def interpolate(a: Column, b: Column, u: Column) -> Column:
     """``a + u * (b - a)`` element by element, one ``u`` for the whole array."""
     return F.zip_with(a, b, lambda x, y: x + u * (y - x))

@@ -13,9 +13,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidseq.functions.arrays import interpolate, squared_distance
+from bidseq.functions.arrays import interpolate
 from bidseq.operators.indexing import index_within
 from bidseq.schema import FEATURES
+from bidseq.sources.store import workspace, write_table
 
 DEFAULT_SEED = 42
 KNN_BLOCK_ROWS = 2048
@@ -157,7 +158,9 @@ def _block_knn(k: int):
                 out_rank += list(range(1, len(order) + 1))
                 out_nb += list(ii[order])
                 out_d += list(dd[order])
-        return pd.DataFrame({"id": out_id, "rank": out_rank, "neighbour_id": out_nb, "distance": out_d})
+        # As objects: without rows pandas would take the ids for floats, which Spark can't turn into strings.
+        ids, neighbours = pd.Series(out_id, dtype=object), pd.Series(out_nb, dtype=object)
+        return pd.DataFrame({"id": ids, "rank": out_rank, "neighbour_id": neighbours, "distance": out_d})
 
     return run
 
@@ -182,9 +185,14 @@ def nearest_neighbours(points: DataFrame, k: int, block_rows: int = KNN_BLOCK_RO
     refs = points.select(
         "id", "vec", F.explode(all_blocks).alias("_qb"), b.alias("_rb"), F.lit("r").alias("_role")
     )
+    return _closest(queries, refs, ["_qb", "_rb"], k)
+
+
+def _closest(queries: DataFrame, refs: DataFrame, group: list[str], k: int) -> DataFrame:
+    """The ``k`` nearest of the refs that share a group with each query."""
     cands = (
         queries.unionByName(refs)
-        .groupBy("_qb", "_rb")
+        .groupBy(*group)
         .applyInPandas(_block_knn(k), "id string, rank int, neighbour_id string, distance double")
     )
     w = Window.partitionBy("id").orderBy("distance", "neighbour_id")
@@ -275,69 +283,86 @@ def class_weights(split: DataFrame) -> DataFrame:
     )
 
 
-#: Points along one projection that are put side by side in one task.
-LINE_ROWS = 100_000
+#: Each point is compared with this many others at least, and with this many times the root of their number.
+LEAST_REACH = 2048
+REACH_PER_ROOT = 40
+#: Cells that together hold as many points as one point is compared with.
+CELLS_PER_REACH = 16
+#: Sampled vectors per cell, and values of all of them at most, that the cells are fitted on.
+SAMPLE_PER_CELL = 64
+SAMPLE_VALUES = 8_000_000
+CELL_ROUNDS = 5
+
+
+def cell_centres(points: DataFrame, n: int, cells: int, seed: int) -> np.ndarray:
+    """At most ``cells`` k-means centres, fitted on a seeded sample of the ``n`` points."""
+    dim = max(1, points.select(F.size("vec")).first()[0])
+    share = min(SAMPLE_PER_CELL * cells, SAMPLE_VALUES // dim) / n
+    drawn = points.select("id", "vec", unit_uniform(seed, "cells", F.col("id")).alias("_u")).where(F.col("_u") < share)
+    vectors = drawn.orderBy("_u", "id").select("vec").toArrow().column("vec").combine_chunks()
+    sample = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    centres = sample[:cells].copy()
+    for _ in range(CELL_ROUNDS):
+        cell = ((centres**2).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1)
+        for c in np.unique(cell):
+            centres[c] = sample[cell == c].mean(axis=0)
+    return centres
 
 
 def approx_neighbours(
     points: DataFrame,
     k: int,
-    projections: int = 8,
     reach: int | None = None,
     seed: int = DEFAULT_SEED,
+    block_rows: int = KNN_BLOCK_ROWS,
 ) -> DataFrame:
-    """Approximate k nearest other points: sorted neighbourhoods on random lines.
-
-    Each point is projected on ``projections`` seeded random directions.
-    Along each direction the points are numbered in order, and the ``reach``
-    points before and after each point become its candidates. Stretches of
-    ``LINE_ROWS`` points are handled apart, each with the ``reach`` points next
-    to it, so none is missed at an edge. Candidates are reranked by exact
-    Euclidean distance. The work is ``points x projections x 2 reach`` candidate
-    pairs, never all pairs, and every point gets ``k`` neighbours, or all others
-    if there are fewer.
+    """Approximate k nearest other points: exact search in the nearest cells.
+
+    The space is cut into k-means cells. Each point is compared with all points of
+    the cells nearest to it, as many cells as hold ``reach`` points. By default that
+    grows with the root of the number of points, so neighbours are still found among
+    many. Up to ``reach`` points are compared in full. Cells and the points that look
+    into them are split into blocks of about ``block_rows``, so no task grows with a
+    crowded cell. Every point gets ``k`` neighbours, or all others if there are fewer.
     """
-    reach = max(k, reach or 2 * k)
-    first = points.select(F.size("vec").alias("d")).first()
-    if first is None:
-        return points.sparkSession.createDataFrame([], "bidder_id string, rank int, neighbour_id string, distance double")
-    dim = int(first["d"])
-    directions = np.random.default_rng(seed).standard_normal((dim, projections))
-
-    @F.pandas_udf("array<double>")
-    def project(v: pd.Series) -> pd.Series:
-        if len(v) == 0:
-            return pd.Series([], dtype=object)
-        x = np.stack(v.to_numpy()).astype(np.float64)
-        return pd.Series(list(x @ directions))
-
-    lines = points.select("id", F.posexplode(project("vec")).alias("line", "at"))
-    lines = index_within(lines, ["line"], ["at", "id"], "_pos")
-    stretch = max(LINE_ROWS, reach)
-    own, before, after = (F.floor((F.col("_pos") + by) / stretch) for by in (0, -reach, reach))
-    lines = lines.withColumn("_own", own).withColumn("_b", F.explode(F.array_distinct(F.array(own, before, after))))
-    w = Window.partitionBy("line", "_b").orderBy("_pos")
-    near = F.array(
-        *[F.lag("id", i).over(w) for i in range(1, reach + 1)],
-        *[F.lead("id", i).over(w) for i in range(1, reach + 1)],
-    )
-    cands = (
-        lines.select("id", (F.col("_b") == F.col("_own")).alias("_home"), near.alias("_near"))
-        .where("_home")
-        .select("id", F.explode("_near").alias("neighbour_id"))
-        .where(F.col("neighbour_id").isNotNull())
-        .distinct()
-    )
-    a = points.select("id", F.col("vec").alias("_a"))
-    b = points.select(F.col("id").alias("neighbour_id"), F.col("vec").alias("_b"))
-    exact = cands.join(a, "id").join(b, "neighbour_id").select(
-        F.col("id").alias("bidder_id"),
-        "neighbour_id",
-        F.sqrt(squared_distance(F.col("_a"), F.col("_b"))).alias("distance"),
-    )
-    rank = Window.partitionBy("bidder_id").orderBy("distance", "neighbour_id")
-    return (
-        exact.withColumn("rank", F.row_number().over(rank))
-        .where(F.col("rank") <= k)
-        .select("bidder_id", F.col("rank").cast("int").alias("rank"), "neighbour_id", "distance")
+    n = points.count()
+    reach = max(k + 1, reach or max(LEAST_REACH, math.ceil(REACH_PER_ROOT * math.sqrt(n))))
+    if n <= reach:
+        return nearest_neighbours(points, k, block_rows)
+    centres = cell_centres(points, n, math.ceil(CELLS_PER_REACH * n / reach), seed)
+
+    @F.pandas_udf("array<int>")
+    def by_distance(v: pd.Series) -> pd.Series:
+        # One point at a time: the order of cells must not depend on the batch.
+        return pd.Series([((centres - x) ** 2).sum(axis=1).argsort(kind="stable").astype(np.int32) for x in v], dtype=object)
+
+    # Written once: the cells are counted before the search reads them again.
+    cells = points.select("id", "vec", by_distance("vec").alias("_cells"))
+    cells = write_table(cells, workspace(points.sparkSession, "neighbour-cells"))
+
+    def counts(rows: DataFrame, cell: F.Column) -> np.ndarray:
+        found = np.zeros(len(centres), np.int64)
+        for row in rows.groupBy(cell.alias("cell")).count().collect():
+            found[row["cell"]] = row["count"]
+        return found
+
+    held = counts(cells, F.col("_cells")[0])
+
+    @F.pandas_udf("array<int>")
+    def enough(ordered: pd.Series) -> pd.Series:
+        return pd.Series([c[: np.searchsorted(held[c].cumsum(), reach) + 1] for c in ordered], dtype=object)
+
+    near = cells.select("id", "vec", F.explode(enough("_cells")).alias("_cell"))
+    ref_blocks, query_blocks = (
+        F.lit([max(1, math.ceil(c / block_rows)) for c in count.tolist()]) for count in (held, counts(near, F.col("_cell")))
     )
+
+    def placed(rows: DataFrame, own: str, own_blocks: F.Column, other: str, other_blocks: F.Column, role: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("id"), own_blocks[F.col("_cell")]).cast("int")
+        others = F.explode(F.sequence(F.lit(0), other_blocks[F.col("_cell")] - 1))
+        return rows.select("id", "vec", "_cell", block.alias(own), others.alias(other), F.lit(role).alias("_role"))
+
+    queries = placed(near, "_qb", query_blocks, "_rb", ref_blocks, "q")
+    homes = cells.select("id", "vec", F.col("_cells")[0].alias("_cell"))
+    refs = placed(homes, "_rb", ref_blocks, "_qb", query_blocks, "r")
+    return _closest(queries, refs, ["_cell", "_qb", "_rb"], k)

@@ -329,7 +329,7 @@ def model_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_minority_knn(spark: SparkSession, tables_dir: str, k: int = KNN_K) -> DataFrame:
-    """Approximate nearest bots for large minorities: sorted neighbourhoods, exact rerank."""
+    """Approximate nearest bots for large minorities: exact search in the nearest cells."""
     bots = _scaled_all(spark, tables_dir).where(F.col("label") == 1.0)
     points = bots.select(F.col("bidder_id").alias("id"), flatten_steps(F.col("seq")).alias("vec"))
     return prepare.approx_neighbours(points, k, seed=SEED)

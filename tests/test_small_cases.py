@@ -319,7 +319,7 @@ def test_approx_neighbours_recall_against_brute_force(spark):
     centres = rng.standard_normal((6, 20)) * 5
     pts = np.vstack([c + rng.standard_normal((40, 20)) * 0.5 for c in centres])
     df = spark.createDataFrame([(f"p{i:03d}", list(map(float, v))) for i, v in enumerate(pts)], "id string, vec array<double>")
-    got = prepare.approx_neighbours(df, 5, projections=8).collect()
+    got = prepare.approx_neighbours(df, 5).collect()
     by = {}
     for r in got:
         assert r["neighbour_id"] != r["bidder_id"] and 1 <= r["rank"] <= 5
@@ -333,6 +333,23 @@ def test_approx_neighbours_recall_against_brute_force(spark):
     assert hits / (5 * len(pts)) > 0.8
 
 
+@pytest.mark.parametrize("n", [1200, 6000])
+def test_approx_neighbours_recall_does_not_fall_with_size(spark, n):
+    rng = np.random.default_rng(2)
+    pts = (rng.standard_normal((6, 20)) * 5)[np.arange(n) % 6] + rng.standard_normal((n, 20)) * 0.5
+    df = spark.createDataFrame([(str(i), v.tolist()) for i, v in enumerate(pts)], "id string, vec array<double>")
+    by = {}
+    for r in prepare.approx_neighbours(df, 5).collect():
+        by.setdefault(int(r["bidder_id"]), set()).add(int(r["neighbour_id"]))
+    assert len(by) == n and all(len(found) == 5 for found in by.values())
+    hits = 0
+    for i in range(0, n, 10):
+        d = ((pts - pts[i]) ** 2).sum(axis=1)
+        d[i] = np.inf
+        hits += len(by[i] & set(np.argsort(d)[:5].tolist()))
+    assert hits >= 0.9 * 5 * len(range(0, n, 10))
+
+
 def test_smote_with_approximate_neighbours(spark):
     rows = [(f"b{i}", 1.0, [float(i), float(i)]) for i in range(8)] + [(f"h{i}", 0.0, [50.0, 50.0]) for i in range(20)]
     train = spark.createDataFrame(rows, "bidder_id string, label double, features array<double>")
