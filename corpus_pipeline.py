@@ -14,15 +14,25 @@ from pyspark.sql import functions as F
 from bidseq.llm import decontaminate, fertility, packing, simhash, toxicity
 from bidseq.llm.jobs import PIECE_VOCABULARY, WORD_VOCABULARY
 from bidseq.llm.tokens import default_tokenizer
-from bidseq.sources.store import checkpoint_dir
+from bidseq.sources.store import checkpoint_dir, workspace, write_table
 from bidseq.sources.tables import read_table
 
 TOXIC_FROM = 0.5
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose id is among ``rejected``; rows with a null id stay."""
-    return docs.join(rejected.select("doc_id").where("doc_id is not null").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number of its own for every row, as ids can be null, repeated or shared by different texts."""
+    return write_table(docs.withColumn("_row", F.monotonically_increasing_id()), workspace(docs.sparkSession, "numbered-documents"))
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """The documents under their row numbers, for operators that report what they find by ``doc_id``."""
+    return numbered.withColumn("doc_id", F.col("_row"))
+
+
+def _without(numbered: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents less the rows whose numbers are the ``doc_id`` of ``rejected``."""
+    return numbered.join(rejected.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,18 +43,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that pass the word and tokeniser rules."""
-    judged = fertility.judge(docs, default_tokenizer(PIECE_VOCABULARY))
-    return _without(docs, judged.where(~F.col("kept")))
+    rows = _numbered(docs)
+    judged = fertility.judge(_by_row(rows), default_tokenizer(PIECE_VOCABULARY))
+    return _without(rows, judged.where(~F.col("kept")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+    """Keep one row of each near-duplicate group, that with the smallest id."""
+    rows = _numbered(docs)
+    groups = simhash.near_duplicates(_by_row(rows)).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that hold no benchmark item."""
-    return _without(docs, decontaminate.find_leaks(docs, read_table(spark, tables_dir, "benchmark")))
+    rows = _numbered(docs)
+    return _without(rows, decontaminate.find_leaks(_by_row(rows), read_table(spark, tables_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

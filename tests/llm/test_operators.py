@@ -12,6 +12,7 @@ from math import log
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from bidseq.llm import backoff, decontaminate, fertility, language, packing, records, ring, simhash, style_tree, toxicity
 from bidseq.llm.components import connected_components
 from bidseq.llm.tokens import default_tokenizer
@@ -246,3 +247,22 @@ def test_main_text_in_elements_named_like_boilerplate(spark):
     rows += [(10 + n, f"http://many.example/{n}", rows[n % 4][2].replace(text, prose(n, 60))) for n in range(40)]
     found = {r.page_id: r.text for r in style_tree.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {n: text for n in range(4)} | {10 + n: prose(n, 60) for n in range(40)}
+
+
+def test_filters_judge_rows_not_ids(spark, tmp_path):
+    def kept(stage, rows):
+        table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        out = stage(spark, table, str(tmp_path))
+        assert out.columns == table.columns
+        return Counter(map(tuple, out.collect()))
+
+    clean = [(n, prose(n, 150 + n), "en") for n in range(60)]
+    assert kept(corpus_pipeline.drop_low_quality, [*clean, (None, "too short", "en"), (5, "short too", "en")]) == Counter(clean)
+
+    few = clean[:5]
+    copies = [few[1], (None, few[2][1], "en"), (3, prose(70, 90), "en"), (None, prose(71, 90), "en"), (None, prose(71, 90), "en")]
+    assert kept(corpus_pipeline.drop_near_duplicates, [*copies, *few]) == Counter([*few, copies[2], copies[3]])
+
+    item = "seven small kettles boiled near a wooden bridge before dawn when nobody in town was awake to drink"
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert kept(corpus_pipeline.drop_benchmark_leaks, [*few, (None, item, "en"), (3, f"{few[0][1]} {item}", "en")]) == Counter(few)
