@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidseq.llm import backoff, decontaminate, fertility, language, packing, records, ring, simhash, style_tree, toxicity
+from bidseq.llm import backoff, bpe, decontaminate, fertility, language, packing, records, resampling, ring, simhash, style_tree, toxicity
 from bidseq.llm.tokens import default_tokenizer
 from bidseq.sources.store import checkpoint_dir
 from bidseq.sources.tables import read_table
@@ -89,3 +89,19 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents hold which benchmark items, exactly or edited."""
     return decontaminate.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts, with every document's weight."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def recoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    coded = bpe.recode(read_table(spark, tables_dir, "documents"), default_tokenizer(WORD_VOCABULARY))
+    return coded.select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("tokens", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
