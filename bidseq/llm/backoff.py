@@ -4,12 +4,16 @@ The score of a token after two others is the share of that trigram among those
 with the same first two tokens. Trigrams seen once give way to the bigram at a
 factor of 0.4, bigrams seen once to the single token at the same factor again.
 
-Counting and looking up happen in one exchange. Texts are tokenised into blocks
-of documents. A block lists each different trigram once, with its count, and
-sends it to a part of the count table chosen by the hash of the middle token.
-All counts that a trigram needs share that token, so a part can sum up, score
-and answer every block by itself. Answers are joined to the blocks and summed per
-document. Counts of single tokens, one per vocabulary entry, go to every part.
+Texts are tokenised into blocks of documents. A block explodes into its
+different trigrams and bigrams with their counts, and sends them to the parts of
+one count table, dealt by a hash of the whole n-gram. No n-gram, however common, is
+more than one entry per block there, so parts stay equal and their number grows
+with the corpus. Parts sum up and answer each block with the totals of its n-grams,
+which are joined to the block's tokens and summed per document.
+
+Hashes are one to one and parts are ranges of them, so a block's n-grams travel as
+the gaps between sorted hashes, four bytes each. Counts of single tokens, one per
+vocabulary entry, go to every task.
 """
 
 from __future__ import annotations
@@ -21,17 +25,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidseq.llm.tokens import END_OF_TEXT, encoder, utf8
+from bidseq.llm.tokens import encoder, utf8
 from bidseq.sources.store import checkpoint_dir
 
 FACTOR = 0.4
 LEAST_COUNT = 2
 BLOCK_TOKENS = 2_000_000
-PART_TOKENS = 8_000_000
-#: Stands before the first token of a text.
-START = (1 << 16) - 1
-BITS = np.int64(16)
-LOW = np.int64((1 << 16) - 1)
+PART_TOKENS = 4_000_000
+#: Stand before the first token of a text, after the last, and in front of a bigram.
+START, END, PAIR = 0xFFFF, 0xFFFE, 0xFFFD
+SPAN = 1 << 48
+SPREAD = np.uint64(0x9E3779B97F4B)
 
 
 def token_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -42,7 +46,7 @@ def token_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
         from pyspark import TaskContext
 
         encode = encoder(vocabulary).encode
-        end = END_OF_TEXT.to_bytes(4, "little")
+        end = np.array([END], "<u2").tobytes()
         number = TaskContext.get().partitionId() << 32
         ids, texts, held = [], [], 0
 
@@ -56,12 +60,12 @@ def token_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
 
         for batch in batches:
             for doc, text in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):
-                tokens = np.frombuffer(encode(text) + end, "<u4")
-                if tokens.max() >= START:
+                tokens = np.frombuffer(encode(text), "<u4")
+                if len(tokens) and tokens.max() >= PAIR:
                     raise ValueError("the vocabulary has too many entries for 16 bits")
                 ids.append(doc)
-                texts.append(tokens.astype("<u2").tobytes())
-                held += len(tokens)
+                texts.append(tokens.astype("<u2").tobytes() + end)
+                held += len(tokens) + 1
                 if held >= BLOCK_TOKENS:
                     yield block()
                     number, ids, texts, held = number + 1, [], [], 0
@@ -72,36 +76,36 @@ def token_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, kind)
 
 
-def trigrams(tokens: bytes, lengths: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Every token's trigram as one number, and where each document begins."""
-    ids = np.frombuffer(tokens, "<u2").astype(np.int64)
+def ngrams(tokens: bytes, lengths: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every token, hashes of the trigrams and then of the bigrams that end with each, and where documents begin."""
+    ids = np.frombuffer(tokens, "<u2").astype(np.uint64)
     starts = np.concatenate([[0], np.cumsum(np.frombuffer(lengths, "<i8"))[:-1]])
-    before = np.concatenate([[START], ids[:-1]])
+    before = np.concatenate([ids[:1], ids[:-1]])
     before[starts] = START
-    earlier = np.concatenate([[START], before[:-1]])
+    earlier = np.concatenate([ids[:1], before[:-1]])
     earlier[starts] = START
-    return earlier << 2 * BITS | before << BITS | ids, starts
+    pairs = before << np.uint64(16) | ids
+    grams = np.concatenate([earlier << np.uint64(32) | pairs, np.uint64(PAIR << 32) | pairs])
+    return ids.astype(np.int64), grams * SPREAD & np.uint64(SPAN - 1), starts
 
 
-def part_of(grams: np.ndarray, parts: int) -> np.ndarray:
-    middle = (grams >> BITS & LOW).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return ((middle >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 in as few bytes each as the largest needs."""
+    return values.astype(np.min_scalar_type(int(values.max()))).tobytes()
 
 
-def _sums(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each row the sum of counts over the rows with its key."""
-    _, which = np.unique(keys, return_inverse=True)
-    return np.bincount(which, counts)[which]
+def unpack(packed: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(packed, f"<u{len(packed) // n}")
 
 
-def backoff_scores(grams: np.ndarray, counts: np.ndarray, single: np.ndarray) -> np.ndarray:
-    """Natural log scores of different trigrams, all there are with their middle tokens."""
-    middle = grams >> BITS & LOW
-    three = counts / _sums(grams >> BITS, counts)
-    pair = _sums(grams & (1 << 2 * BITS) - 1, counts)
-    two = FACTOR * pair / _sums(middle, counts)
-    one = FACTOR**2 * single[grams & LOW]
-    return np.log(np.where(counts >= LEAST_COUNT, three, np.where(pair >= LEAST_COUNT, two, one)))
+def backoff_scores(ids: np.ndarray, totals: np.ndarray, starts: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """Natural log scores of a block's tokens from the totals of their trigrams and bigrams."""
+    three, two = totals.reshape(2, -1).astype(float)
+    context, before = np.roll(two, 1), np.roll(ids, 1)
+    context[starts], before[starts] = single[END], START
+    every = single.sum() - single[START]
+    shorter = np.where(two >= LEAST_COUNT, FACTOR * two / single[before], FACTOR**2 * single[ids] / every)
+    return np.log(np.where(three >= LEAST_COUNT, three / context, shorter))
 
 
 def score(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -131,52 +135,53 @@ def score(docs: DataFrame, vocabulary: str) -> DataFrame:
     tokens = blocks.select("tokens").mapInArrow(count_tokens, "token long, n long").groupBy("token").agg(F.sum("n"))
     for token, n in tokens.collect():  # a row per vocabulary entry
         single[token] = n
-    total = single.sum()
-    single /= max(1.0, total)
-    parts = math.ceil(total / PART_TOKENS) or 1
+    parts = math.ceil(single.sum() / PART_TOKENS) or 1
+    single[START] = single[END]  # as many texts begin as end
+
+    def edges() -> np.ndarray:
+        return np.array([SPAN * part // parts for part in range(parts)], np.uint64)
 
     def ask(batches):
         import pyarrow as pa
 
+        lows = edges()
         for batch in batches:
             for row in batch.to_pylist():
-                grams, counts = np.unique(trigrams(row["tokens"], row["lengths"])[0], return_counts=True)
-                at = part_of(grams, parts)
-                used = np.unique(at)
-                columns = [
-                    pa.array(used),
-                    pa.array([row["block"]] * len(used), pa.int64()),
-                    pa.array([grams[at == p].tobytes() for p in used], pa.binary()),
-                    pa.array([counts[at == p].astype("<u4").tobytes() for p in used], pa.binary()),
+                grams, counts = np.unique(ngrams(row["tokens"], row["lengths"])[1], return_counts=True)
+                used, cuts = np.unique(np.searchsorted(lows, grams, "right") - 1, return_index=True)
+                rows = [
+                    (part, row["block"], b - a, pack(np.diff(grams[a:b], prepend=lows[part])), pack(counts[a:b]))
+                    for part, a, b in zip(used, cuts, [*cuts[1:], len(grams)])
                 ]
-                yield pa.record_batch(columns, ["part", "block", "grams", "counts"])
+                yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["part", "block", "n", "gaps", "counts"])
 
     def answer(table):
         import pyarrow as pa
 
-        asked = [np.frombuffer(g, "<i8") for g in table.column("grams").to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, "<u4") for c in table.column("counts").to_pylist()])
-        grams, which = np.unique(np.concatenate(asked), return_inverse=True)
-        scores = backoff_scores(grams, np.bincount(which, counts), single).astype("<f4")[which]
-        cuts = np.cumsum([len(a) for a in asked])[:-1]
-        answers = pa.array([s.tobytes() for s in np.split(scores, cuts)], pa.binary())
-        return pa.table({"part": table.column("part"), "block": table.column("block"), "scores": answers})
+        asked = table.to_pylist()
+        low = edges()[asked[0]["part"]]
+        grams = np.concatenate([low + np.cumsum(unpack(r["gaps"], r["n"]), dtype=np.uint64) for r in asked])
+        counts = np.concatenate([unpack(r["counts"], r["n"]) for r in asked])
+        _, which = np.unique(grams, return_inverse=True)
+        totals = np.bincount(which, counts).astype(np.int64)[which]
+        answers = [pack(t) for t in np.split(totals, np.cumsum([r["n"] for r in asked])[:-1])]
+        return pa.table({"part": table["part"], "block": table["block"], "n": table["n"], "totals": pa.array(answers, pa.binary())})
 
     def add_up(block, answers):
         import pyarrow as pa
 
         row = block.to_pylist()[0]
-        every, starts = trigrams(row["tokens"], row["lengths"])
-        grams, which = np.unique(every, return_inverse=True)
-        at, scores = part_of(grams, parts), np.zeros(len(grams))
-        for part, values in zip(answers.column("part").to_pylist(), answers.column("scores").to_pylist()):
-            scores[at == part] = np.frombuffer(values, "<f4")
-        sums, lengths = np.add.reduceat(scores[which], starts), np.frombuffer(row["lengths"], "<i8")
-        ids = pa.array(np.frombuffer(row["docs"], "<i8"), mask=~np.frombuffer(row["known"], bool))
-        return pa.table({"doc_id": ids, "n_tokens": lengths, "log_score": sums, "mean_log_score": sums / lengths})
-
-    questions = blocks.select("block", "lengths", "tokens").mapInArrow(ask, "part long, block long, grams binary, counts binary")
-    answers = questions.groupBy("part").applyInArrow(answer, "part long, block long, scores binary")
+        ids, grams, starts = ngrams(row["tokens"], row["lengths"])
+        _, which = np.unique(grams, return_inverse=True)
+        ordered = sorted(answers.to_pylist(), key=lambda r: r["part"])  # parts are ranges of sorted hashes
+        totals = np.concatenate([unpack(r["totals"], r["n"]) for r in ordered])[which]
+        sums = np.add.reduceat(backoff_scores(ids, totals, starts, single), starts)
+        lengths = np.frombuffer(row["lengths"], "<i8")
+        names = pa.array(np.frombuffer(row["docs"], "<i8"), mask=~np.frombuffer(row["known"], bool))
+        return pa.table({"doc_id": names, "n_tokens": lengths, "log_score": sums, "mean_log_score": sums / lengths})
+
+    questions = blocks.select("block", "lengths", "tokens").mapInArrow(ask, "part long, block long, n long, gaps binary, counts binary")
+    answers = questions.groupBy("part").applyInArrow(answer, "part long, block long, n long, totals binary")
     return (
         blocks.groupBy("block")
         .cogroup(answers.groupBy("block"))
