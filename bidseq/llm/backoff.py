@@ -90,12 +90,12 @@ def ngrams(tokens: bytes, lengths: bytes) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Whole numbers from 0 in as few bytes each as the largest needs."""
-    return values.astype(np.min_scalar_type(int(values.max()))).tobytes()
+    """Whole numbers from 0 in as few bytes each as the largest needs, first bytes first: most others are zero and compress."""
+    return values.astype(np.min_scalar_type(int(values.max()))).view("u1").reshape(len(values), -1).T.tobytes()
 
 
 def unpack(packed: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(packed, f"<u{len(packed) // n}")
+    return np.frombuffer(packed, "u1").reshape(-1, n).T.copy().view(f"<u{len(packed) // n}").ravel()
 
 
 def backoff_scores(ids: np.ndarray, totals: np.ndarray, starts: np.ndarray, single: np.ndarray) -> np.ndarray:
