@@ -81,37 +81,30 @@ def fit_scaler(sequences: DataFrame, include_padding: bool = True, max_len: int
     so with ``include_padding`` they join the statistics in closed form: a
     block of z zeros merged into (m, mean, var) gives mean' = m*mean/N and
     var' = (m*var + mean^2*m*z/N)/N with N = m + z.
+
+    Sums are over decimals, which come out the same in any order: first the means, then the
+    squares of deviations, each taken relative to the feature's range.
     """
-    steps = sequences.select(
-        "seq_len",
-        F.explode(F.slice("seq", F.lit(1), F.greatest(F.col("seq_len"), F.lit(0)))).alias("_v"),
-    )
-    real = steps.agg(
-        F.count(F.lit(1)).alias("_m"),
-        *[F.avg(F.col("_v")[i]).alias(f"_mean{i}") for i in range(len(FEATURES))],
-        *[F.var_pop(F.col("_v")[i]).alias(f"_var{i}") for i in range(len(FEATURES))],
-    )
+    steps = sequences.select(F.explode(F.slice("seq", F.lit(1), F.greatest(F.col("seq_len"), F.lit(0)))).alias("_v"))
+    width = range(len(FEATURES))
+    first = steps.agg(
+        F.count(F.lit(1)).alias("m"),
+        *[F.sum(F.col("_v")[i].cast("decimal(38,10)")).alias(f"sum{i}") for i in width],
+        *[(F.max(F.col("_v")[i]) - F.min(F.col("_v")[i])).alias(f"range{i}") for i in width],
+    ).first()
+    m = first["m"]
+    means = [float(first[f"sum{i}"] / m) if m else 0.0 for i in width]
+    ranges = [first[f"range{i}"] or 1.0 for i in width]
+    off = [(F.col("_v")[i] - means[i]) / ranges[i] for i in width]
+    squares = steps.agg(*[F.sum((d * d).cast("decimal(38,20)")) for d in off]).first()
     length = F.size(F.col("seq")) if max_len is None else F.lit(max_len)
-    total_steps = sequences.agg(F.sum(length).alias("_n")).scalar() if include_padding else F.col("_m")
+    n = (sequences.agg(F.sum(length)).first()[0] or 0) if include_padding else m
     rows = []
-    m = F.col("_m").cast("double")
-    n = total_steps.cast("double")
     for i, name in enumerate(FEATURES):
-        mu = F.coalesce(F.col(f"_mean{i}"), F.lit(0.0))
-        var = F.coalesce(F.col(f"_var{i}"), F.lit(0.0))
-        z = n - m
-        mean = F.coalesce(F.try_divide(m * mu, n), F.lit(0.0))
-        var_all = F.coalesce(F.try_divide(m * var + mu * mu * m * z / F.greatest(n, F.lit(1.0)), n), F.lit(0.0))
-        std = F.sqrt(F.greatest(var_all, F.lit(0.0)))
-        rows.append(
-            F.struct(
-                F.lit(name).alias("feature"),
-                F.lit(i + 1).alias("position"),
-                mean.alias("mean"),
-                F.when(std == 0.0, F.lit(1.0)).otherwise(std).alias("std"),
-            )
-        )
-    return real.select(F.explode(F.array(*rows)).alias("_s")).select("_s.*")
+        mean = means[i] * m / n if n else 0.0
+        total = float(squares[i] or 0) * ranges[i] ** 2 + (means[i] ** 2 * m * (n - m) / n if n else 0.0)
+        rows.append((name, i + 1, mean, math.sqrt(total / n) if n and total > 0 else 1.0))
+    return sequences.sparkSession.createDataFrame(rows, "feature string, position int, mean double, std double").coalesce(1)
 
 
 def scaler_arrays(scaler: DataFrame) -> tuple[list[float], list[float]]:

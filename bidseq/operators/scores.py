@@ -356,3 +356,13 @@ def run_predictions(log: DataFrame, roster: DataFrame, run_id: str) -> DataFrame
     )
     ids = roster.select("bidder_id").distinct()
     return ids.join(served, "bidder_id", "left")
+
+
+def labelling_queue(log: DataFrame, run_id: str, k: int) -> DataFrame:
+    """The ``k`` served classifier scores of a run that lie closest to the decision threshold."""
+    served = (F.col("run_id") == run_id) & (F.col("model") == "classifier")
+    rows = latest_scores(log.where(served)).where((F.col("split") == "serve") & valid_score())
+    doubtful = rows.select("bidder_id", "score", F.abs(F.col("score") - F.lit(CLASSIFIER_THRESHOLD)).alias("doubt"))
+    first = doubtful.orderBy("doubt", "bidder_id").limit(k)
+    rank = F.row_number().over(Window.orderBy("doubt", "bidder_id"))  # over k rows
+    return first.select(rank.alias("rank"), "bidder_id", "score", "doubt")

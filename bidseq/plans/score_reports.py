@@ -318,3 +318,17 @@ s AS (SELECT bidder_id, arg_min(score, (scored_at, score_id)) AS prediction
       GROUP BY bidder_id)
 SELECT ids.bidder_id, s.prediction FROM ids LEFT JOIN s ON ids.bidder_id = s.bidder_id
 """
+
+
+def labelling_queue(spark: SparkSession, tables_dir: str, run_id: str = "run-2026-12", k: int = 500) -> DataFrame:
+    """The unlabelled bidders that the classifier is least sure about, to be labelled by hand next."""
+    return scores.labelling_queue(read_score_log(spark, tables_dir), run_id, k)
+
+
+LABELLING_QUEUE_SQL = f"""
+WITH w AS ({LATEST_SCORES_SQL}),
+d AS (SELECT bidder_id, score, abs(score - 0.4::DOUBLE) AS doubt FROM w
+      WHERE run_id = 'run-2026-12' AND model = 'classifier' AND split = 'serve' AND {_VALID})
+SELECT CAST(row_number() OVER (ORDER BY doubt, bidder_id) AS INTEGER) AS rank, bidder_id, score, doubt
+FROM d ORDER BY rank LIMIT 500
+"""

@@ -8,6 +8,7 @@ only. Test rows are scored but never enter fitted state.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -21,12 +22,13 @@ from bidseq.models.reconstruction import fit_reconstruction
 from bidseq.operators import prepare, scores, sequences
 from bidseq.plans.sequence_jobs import (
     LABELLED_SEQUENCES_SQL,
+    SCORING_SEQUENCES_SQL,
     SEQUENCE_STEPS_SQL,
     dataset_key,
     labelled_set,
 )
 from bidseq.schema import ANOMALY_THRESHOLD, CLASSIFIER_THRESHOLD, DEFAULT_MAX_LEN, FEATURES
-from bidseq.sources import store
+from bidseq.sources import catalogue, store
 from bidseq.sources.tables import read_bids, read_test_roster, read_train_roster
 
 SEED = 42
@@ -102,6 +104,17 @@ def _scaled_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.apply_scaler(built.sequences, means, stds)
 
 
+_SCALER_VALUES = f"""WITH sc AS ({FIT_SCALER_SQL}),
+sv AS (SELECT list(mean ORDER BY position) AS sm, list(std ORDER BY position) AS ss FROM sc)"""
+_SCALED_SEQ = "list_transform(seq, lambda st: list_transform(st, lambda x, i: (x - sm[i]) / ss[i]))"
+
+SCORING_SCALED_SQL = f"""
+{_SCALER_VALUES}
+SELECT bidder_id, seq_len, {_SCALED_SEQ} AS seq
+FROM ({SCORING_SEQUENCES_SQL}), sv
+"""
+
+
 def apply_scaler(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every labelled sequence standardised with the scaler fitted on all of them.
 
@@ -113,10 +126,6 @@ def apply_scaler(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scaled.select("bidder_id", "label", "seq_len", "seq")
 
 
-_SCALER_VALUES = f"""WITH sc AS ({FIT_SCALER_SQL}),
-sv AS (SELECT list(mean ORDER BY position) AS sm, list(std ORDER BY position) AS ss FROM sc)"""
-_SCALED_SEQ = "list_transform(seq, lambda st: list_transform(st, lambda x, i: (x - sm[i]) / ss[i]))"
-
 APPLY_SCALER_SQL = f"""
 {_SCALER_VALUES}
 SELECT bidder_id, label, seq_len, {_SCALED_SEQ} AS seq
@@ -214,12 +223,13 @@ def split_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("count") / total)
 
 
-def _fit_classifier(spark: SparkSession, tables_dir: str):
-    out = store.workspace(spark, "train_bot_classifier", dataset_key(tables_dir))
-    p = prepare_sets(spark, tables_dir, out_dir=out)
-    train = store.write_table(
-        prepare.smote(_train_rows(p), SMOTE_K, SEED), os.path.join(out, "oversampled")
-    )
+def _meta(kind: str, threshold: float) -> dict:
+    return {"kind": kind, "threshold": threshold, "features": FEATURES, "shape": [DEFAULT_MAX_LEN, len(FEATURES)], "seed": SEED}
+
+
+def fit_classifier(spark: SparkSession, p: Prepared, out: str) -> tuple[DataFrame, Bundle]:
+    """The classifier of a prepared set, not yet saved, and its score of every bidder."""
+    train = store.write_table(prepare.smote(_train_rows(p), SMOTE_K, SEED), os.path.join(out, "oversampled"))
     test = p.flat.where(F.col("split") == "test").select("bidder_id", "label", "features")
     model = fit_logistic(train, test, epochs=EPOCHS)
     scored = model.score_column(p.flat).select("bidder_id", "split", "label", "score")
@@ -229,16 +239,25 @@ def _fit_classifier(spark: SparkSession, tables_dir: str):
         "epoch int, train_loss double, test_loss double",
     )
     last = model.history[-1]
-    meta = {
-        "kind": "classifier",
-        "threshold": CLASSIFIER_THRESHOLD,
-        "features": FEATURES,
-        "shape": [DEFAULT_MAX_LEN, len(FEATURES)],
-        "metrics": {"train_loss": last["train_loss"], "test_loss": last.get("test_loss")},
-        "seed": SEED,
-    }
-    save_bundle(spark, bundle_path(spark, tables_dir, "classifier"), Bundle(meta, model, p.scaler, p.dictionary, history))
-    return scored, history
+    meta = _meta("classifier", CLASSIFIER_THRESHOLD)
+    meta["metrics"] = {"train_loss": last["train_loss"], "test_loss": last.get("test_loss")}
+    return scored, Bundle(meta, model, p.scaler, p.dictionary, history)
+
+
+def fit_anomaly_model(p: Prepared, out: str) -> tuple[DataFrame, Bundle]:
+    """The anomaly model of a prepared set, not yet saved, and its error on every bidder."""
+    humans = p.flat.where((F.col("split") == "train") & (F.col("label") == 0.0))
+    model = fit_reconstruction(humans, k=BOTTLENECK, seed=SEED)
+    errors = model.errors(p.flat, len(FEATURES)).select("bidder_id", "split", "label", "error")
+    errors = store.write_table(errors, os.path.join(out, "errors"))
+    return errors, Bundle(_meta("anomaly", ANOMALY_THRESHOLD) | {"bottleneck": BOTTLENECK}, model, p.scaler, p.dictionary)
+
+
+def _fit_classifier(spark: SparkSession, tables_dir: str):
+    out = store.workspace(spark, "train_bot_classifier", dataset_key(tables_dir))
+    scored, bundle = fit_classifier(spark, prepare_sets(spark, tables_dir, out_dir=out), out)
+    save_bundle(spark, bundle_path(spark, tables_dir, "classifier"), bundle)
+    return scored, bundle.history
 
 
 def train_bot_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,20 +279,8 @@ def classifier_loss_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_anomaly_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a 32-wide reconstruction on human train sequences; score every labelled bidder."""
     out = store.workspace(spark, "train_anomaly_detector", dataset_key(tables_dir))
-    p = prepare_sets(spark, tables_dir, out_dir=out)
-    humans = p.flat.where((F.col("split") == "train") & (F.col("label") == 0.0))
-    model = fit_reconstruction(humans, k=BOTTLENECK, seed=SEED)
-    errors = model.errors(p.flat, len(FEATURES)).select("bidder_id", "split", "label", "error")
-    errors = store.write_table(errors, os.path.join(out, "errors"))
-    meta = {
-        "kind": "anomaly",
-        "threshold": ANOMALY_THRESHOLD,
-        "features": FEATURES,
-        "shape": [DEFAULT_MAX_LEN, len(FEATURES)],
-        "bottleneck": BOTTLENECK,
-        "seed": SEED,
-    }
-    save_bundle(spark, bundle_path(spark, tables_dir, "anomaly"), Bundle(meta, model, p.scaler, p.dictionary))
+    errors, bundle = fit_anomaly_model(prepare_sets(spark, tables_dir, out_dir=out), out)
+    save_bundle(spark, bundle_path(spark, tables_dir, "anomaly"), bundle)
     return errors
 
 
@@ -335,25 +342,21 @@ def approx_minority_knn(spark: SparkSession, tables_dir: str, k: int = KNN_K) ->
     return prepare.approx_neighbours(points, k, seed=SEED)
 
 
-def batch_bot_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every scoring-roster bidder with the saved classifier bundle.
+def score_roster(spark: SparkSession, tables_dir: str, bundle: Bundle, out: str) -> DataFrame:
+    """``bidder_id, seq_len, prediction`` of every scoring-roster bidder under a classifier bundle.
 
-    Loads the bundle (training it first if this dataset has none), builds
-    scoring sequences with the bundle's dictionary, scales with its scaler,
-    writes ``bidder_id,prediction`` as CSV (replacing earlier output) and
-    prints the summary at the bundle's threshold.
+    Encodes with the bundle's dictionary, scales with its scaler, writes
+    ``bidder_id,prediction`` as CSV under ``out`` (taking the place of earlier
+    output) and prints the summary at the bundle's threshold.
     """
-    bundle = _load_or_train(spark, tables_dir, "classifier")
-    bids = read_bids(spark, tables_dir)
-    seqs = sequences.scoring_sequences(bids, read_test_roster(spark, tables_dir), bundle.dictionary)
+    seqs = sequences.scoring_sequences(read_bids(spark, tables_dir), read_test_roster(spark, tables_dir), bundle.dictionary)
     means, stds = prepare.scaler_arrays(bundle.scaler)
     flat = prepare.apply_scaler(seqs, means, stds).select(
-        "bidder_id", flatten_steps(F.col("seq")).alias("features")
+        "bidder_id", "seq_len", flatten_steps(F.col("seq")).alias("features")
     )
-    preds = bundle.model.score_column(flat, out="prediction").select("bidder_id", "prediction")
-    out = store.workspace(spark, "batch_bot_scoring", dataset_key(tables_dir))
+    preds = bundle.model.score_column(flat, out="prediction").select("bidder_id", "seq_len", "prediction")
     table = store.write_table(preds, os.path.join(out, "table"))
-    store.write_csv(table, os.path.join(out, "csv"))
+    store.write_csv(table.select("bidder_id", "prediction"), os.path.join(out, "csv"))
     t = float(bundle.meta["threshold"])
     s = scores.summarize_predictions(table, [], t).first()
     store.report(
@@ -361,3 +364,21 @@ def batch_bot_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
         s["total"], t, s["above"], t, s["at_or_below"], s["mean_score"], s["max_score"], s["min_score"],
     )
     return table
+
+
+def batch_bot_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every scoring-roster bidder with the saved classifier bundle, training it first if there is none."""
+    bundle = _load_or_train(spark, tables_dir, "classifier")
+    out = store.workspace(spark, "batch_bot_scoring", dataset_key(tables_dir))
+    return score_roster(spark, tables_dir, bundle, out).select("bidder_id", "prediction")
+
+
+def score_delivery(spark: SparkSession, delivered: Mapping[str, str], catalogue_dir: str) -> DataFrame:
+    """From delivered CSV files to predictions: ingest, train, build sequences, score.
+
+    ``delivered`` gives the files of ``bids``, ``train_roster`` and ``test_roster``;
+    the tables they form become the newest of the catalogue, and the predictions are
+    written beside them. See :func:`score_roster` for the result.
+    """
+    tables_dir = catalogue.ingest_delivery(spark, delivered, catalogue_dir)
+    return score_roster(spark, tables_dir, _load_or_train(spark, tables_dir, "classifier"), os.path.join(catalogue_dir, "predictions"))

@@ -4,14 +4,18 @@ Columns bind by each file's own header, not by position, so files may order
 their columns differently. Extra columns are dropped; a missing declared column
 is an error. In text columns the null tokens below become null; other text is
 kept byte for byte. A row goes to the quarantine if a value does not parse as its
-declared type or if it has fewer or more fields than its file's header. An empty
-cell is a missing value in every column.
+declared type, if a required value is missing, or if it has fewer or more fields
+than its file's header. An empty cell is a missing value in every column.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +31,28 @@ class Ingested:
     quarantine: DataFrame
 
 
+#: Larger than any delivered file; each then is one partition, of which only the start is read.
+WHOLE_FILE = str(1 << 40)
+
+
+def _literal_path(uri: str) -> str:
+    """A file's reported address as a path to read: decoded, without patterns."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+
+
 def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files at ``path`` by their header line."""
-    lines = spark.read.text(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("at"),
-    )
-    first = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
-    return {r.header: r.files for r in first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()}
+    """The files at ``path`` by their header line; one line per file is read."""
+    own = spark.newSession()  # with settings of its own
+    own.conf.set("spark.sql.files.maxPartitionBytes", WHOLE_FILE)
+    own.conf.set("spark.sql.files.openCostInBytes", WHOLE_FILE)
+    own.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    lines = own.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    first = lines.mapInArrow(lambda batches: islice(batches, 1), lines.schema)
+    files: dict[str, list[str]] = {}
+    for row in sorted(first.collect(), key=lambda r: r["file"]):
+        if row["start"] == 0:
+            files.setdefault(row["value"], []).append(_literal_path(row["file"]))
+    return files
 
 
 def _read_alike(spark: SparkSession, files: list[str], schema: T.StructType, multi_line: bool) -> DataFrame:
@@ -52,12 +69,13 @@ def _read_alike(spark: SparkSession, files: list[str], schema: T.StructType, mul
 
 
 def read_delivered_csv(
-    spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False
+    spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False, required: Sequence[str] = ()
 ) -> Ingested:
     """Typed rows and quarantined rows of the CSV files at ``path``.
 
     The quarantine keeps the text of every declared column plus ``reason``: the
-    first column that failed to parse, or ``malformed row``.
+    first column that failed to parse, or that is ``required`` and has no value,
+    or ``malformed row``.
     """
     headers = _headers(spark, path)
     if not headers:
@@ -68,10 +86,12 @@ def read_delivered_csv(
     for f in schema.fields:
         value = F.col(f.name)
         if isinstance(f.dataType, T.StringType):
-            typed.append(F.when(~value.isin(*NULL_TOKENS), value).alias(f.name))
-            continue
-        parsed = value.try_cast(f.dataType)
+            parsed = F.when(~value.isin(*NULL_TOKENS), value)
+        else:
+            parsed = value.try_cast(f.dataType)
+            failures.append(F.when((value != "") & parsed.isNull(), F.lit(f.name)))
+        if f.name in required:
+            failures.append(F.when(parsed.isNull(), F.lit(f.name)))
         typed.append(parsed.alias(f.name))
-        failures.append(F.when((value != "") & parsed.isNull(), F.lit(f.name)))
     checked = raw.withColumn("reason", F.coalesce(*failures))
     return Ingested(checked.where("reason is null").select(*typed), checked.where("reason is not null").drop("_malformed"))

@@ -16,9 +16,11 @@ from __future__ import annotations
 import logging
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger("bidseq")
 
@@ -50,22 +52,39 @@ def workspace(spark: SparkSession, *parts: str) -> str:
 def write_table(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Write ``df`` as the newest version of the table at ``path`` and return that version read back."""
     out = df if partitions is None else df.coalesce(partitions)
-    version = os.path.join(path, f"version-{uuid.uuid4().hex}")
+    version = new_version(path)
     out.write.parquet(version)
-    spark = df.sparkSession
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(os.path.join(path, "latest"))
-    return spark.read.parquet(version)
+    name_latest(df.sparkSession, path, version)
+    return df.sparkSession.read.parquet(version)
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of a table that :func:`write_table` wrote."""
-    return spark.read.parquet(spark.read.text(os.path.join(path, "latest")).first()[0])
+    return spark.read.parquet(latest_version(spark, path))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a headered CSV folder (no index column) at ``path``."""
-    keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    df.write.mode("overwrite").options(header=True, **keep).csv(path)
+def new_version(path: str) -> str:
+    """A folder under ``path`` that nothing was written to yet."""
+    return os.path.join(path, f"version-{uuid.uuid4().hex}")
+
+
+def name_latest(spark: SparkSession, path: str, version: str) -> None:
+    """From now on ``version``, which is complete, is what readers of ``path`` get."""
+    line = f"{time.time_ns()} {version}"  # versions are only ever added, so there is one to read at any time
+    spark.createDataFrame([(line,)], "line string").coalesce(1).write.mode("append").text(os.path.join(path, "latest"))
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The version named last; an error if there is none."""
+    return spark.read.text(os.path.join(path, "latest")).agg(F.max("value")).first()[0].split(" ", 1)[1]
+
+
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write the newest version of the headered CSV files (no index column) at ``path`` and return its folder."""
+    version = new_version(path)
+    df.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(version)
+    name_latest(df.sparkSession, path, version)
+    return version
 
 
 def report(message: str, *args) -> None:

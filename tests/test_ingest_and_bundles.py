@@ -116,3 +116,15 @@ def test_stream_scoring_matches_batch_scoring(spark, small_set):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == pytest.approx(want[k], rel=1e-12)
+
+
+def test_csv_paths_are_taken_literally_and_required_values_checked(spark, tmp_path):
+    # Rows made up for the test; the names hold characters with a meaning in addresses and patterns.
+    folder = tmp_path / "new bids 100%"
+    folder.mkdir()
+    (folder / "a b%20[1].csv").write_text("bidder_id,bid_id,time\nA,1,100\n ,2,\nNaN,3,300\n", encoding="utf-8")
+    (folder / "c+{d}.csv").write_text("time,bid_id,bidder_id\n400,,B\n500,5,B\n", encoding="utf-8")
+    fields = [BIDS_SCHEMA[c] for c in ("bid_id", "bidder_id", "time")]
+    got = read_delivered_csv(spark, str(folder), type(BIDS_SCHEMA)(fields), required=["bid_id", "bidder_id", "time"])
+    assert {tuple(r) for r in got.rows.collect()} == {(1, "A", 100), (5, "B", 500)}
+    assert sorted(r.reason for r in got.quarantine.collect()) == ["bid_id", "bidder_id", "time"]
