@@ -1,6 +1,6 @@
 """Finding benchmark items, exact or edited, inside training documents.
 
-Seeds are runs of four words of an item. A first pass counts in how many
+Seeds are runs of four words of an item, or the whole item if it has three. A first pass counts in how many
 documents each seed occurs; phrases that are far more common than the rest of
 their item are no evidence and are dropped. A second pass joins documents to
 items over the remaining seeds and aligns each candidate passage with the item
@@ -27,7 +27,11 @@ COMMON_LEAST = 50
 LEAST_SCORE = 0.5
 BLOCK_BYTES = 16 << 20
 LEAKS = "doc_id long, item_id long, score double, first_word long, last_word long"
-_WORD = re.compile(r"\w+")
+#: Items of fewer words are in too many texts to tell anything.
+LEAST_WORDS = 3
+#: Scripts written without spaces, whose characters count as words: Thai to Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,10 +48,11 @@ class Items:
         self.ids, self.words = [], []
         for item, text in items:
             words = words_of(text or "")
-            if len(words) >= seed_words:
+            if len(words) >= min(LEAST_WORDS, seed_words):
                 self.ids.append(item)
                 self.words.append(np.array([self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words]))
-        seeds = [self.seeds(w)[1] for w in self.words]
+        self.sizes = sorted({min(len(w), seed_words) for w in self.words})
+        seeds = [self.seeds(w, min(len(w), seed_words))[1] for w in self.words]
         self.of_item = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
         self.at_word = np.concatenate([np.arange(len(s)) for s in seeds]) if seeds else np.zeros(0, int)
         hashes = np.concatenate(seeds) if seeds else np.zeros(0, np.uint64)
@@ -55,14 +60,13 @@ class Items:
         self.of_item, self.at_word = self.of_item[order], self.at_word[order]
         self.hashes, self.first, self.uses = np.unique(hashes[order], return_index=True, return_counts=True)
 
-    def seeds(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and hashes of the runs of known words."""
-        n, k = self.seed_words, len(words) - self.seed_words + 1
-        if k <= 0:
+    def seeds(self, words: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and hashes of the runs of ``n`` known words."""
+        if len(words) < n:
             return np.zeros(0, int), np.zeros(0, np.uint64)
         known = np.concatenate([[0], np.cumsum(words >= 0)])
         places = np.nonzero(known[n:] - known[:-n] == n)[0]
-        hashes = np.zeros(len(places), np.uint64)
+        hashes = np.full(len(places), self.seed_words - n, np.uint64)
         for step in range(n):
             hashes = (hashes ^ (words[places + step].astype(np.uint64) + np.uint64(1))) * _MIX
             hashes ^= hashes >> np.uint64(29)
@@ -77,7 +81,7 @@ class Items:
         """Places in a text at which a seed begins, and the seeds' numbers."""
         if not len(self.hashes):
             return np.zeros(0, int), np.zeros(0, int)
-        places, hashes = self.seeds(words)
+        places, hashes = map(np.concatenate, zip(*[self.seeds(words, n) for n in self.sizes]))
         seeds = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         hit = self.hashes[seeds] == hashes
         return places[hit], seeds[hit]
@@ -139,8 +143,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SCORE
     ``docs`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``; other
     columns are ignored. ``score`` is 1 for an exact copy and at least ``least``;
     the two places, in words from 0, are about where the passage lies. Case and
-    punctuation don't count. Null and empty texts hold nothing and items of under
-    ``seed_words`` words are never found, as they would be everywhere. Repeated
+    punctuation don't count. Null and empty texts hold nothing. Items of three words are
+    found where they stand whole, items of fewer never, as they would be everywhere.
+    In scripts without spaces each character is a word. Repeated
     rows are reported one by one, repeated items once per row of theirs; empty
     tables give no rows.
     """
