@@ -33,6 +33,8 @@ LEAST_IMPORTANCE = 0.4
 CONTENT_WEIGHT = 0.7
 #: Weight of a branch whose markup names it boilerplate, unless it holds most of the text.
 NAMED_WEIGHT = 0.1
+#: Elements nested deeper belong to the branch at this depth; unclosed elements would nest without end.
+MOST_DEPTH = 32
 #: Pages' worth of belief that a node is important before the site's own pages count.
 PRIOR_PAGES = 5
 
@@ -78,7 +80,7 @@ class Page(HTMLParser):
         text = " ".join("".join(self._text).split())
         self._text = []
         if text:
-            self.blocks.append((tuple(self._path), text))
+            self.blocks.append((tuple(self._path[:MOST_DEPTH]), text))
 
     def _close_to(self, depth: int) -> None:
         self._end_block()
@@ -86,8 +88,10 @@ class Page(HTMLParser):
         del self._open[depth:], self._path[depth:]
 
     def handle_starttag(self, tag: str, attrs) -> None:
+        if tag == "hr":
+            self._end_block()
         if tag in VOID or tag in INLINE:
-            self._text.append(" " if tag in VOID else "")
+            self._text.append(" " if tag == "br" else "")
             return
         if tag == "body" and "head" in self._open:
             self._close_to(self._open.index("head"))
@@ -95,7 +99,7 @@ class Page(HTMLParser):
             if implied in self._open and not {"ul", "ol", "table"} & set(self._open[self._last(implied) :]):
                 self._close_to(self._last(implied))
         self._end_block()
-        self.children.setdefault(tuple(self._path), []).append(tag)
+        self.children.setdefault(tuple(self._path[:MOST_DEPTH]), []).append(tag)
         self._open.append(tag)
         self._path.append(_label(tag, dict(attrs)))
         self._unread += tag in UNREAD
@@ -116,7 +120,8 @@ def _label(tag: str, attrs: dict) -> str:
     names = sorted(set(f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split()))
     role = (attrs.get("role") or "").lower()
     hidden = "hidden" in attrs or (attrs.get("aria-hidden") or "").lower() == "true"
-    return ".".join([tag, *names]) + (f"@{role}" if role else "") + ("!" if hidden else "")
+    label = ".".join([tag, *names]) + (f"@{role}" if role else "") + ("!" if hidden else "")
+    return label.replace("/", "|")  # a slash separates the labels of a path
 
 
 @lru_cache(1 << 16)
