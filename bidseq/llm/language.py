@@ -9,7 +9,6 @@ the second codeword is nearly as close are marked ambiguous.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,6 @@ FEATURES = 1 << 13
 UNKNOWN = "und"
 #: Chance that the chosen language must have over the others together.
 CLEAR = 0.8
-_LETTER = re.compile(r"[^\W\d_]")
 _SCALES = (np.uint32(2654435761), np.uint32(2246822519), np.uint32(3266489917))
 
 
@@ -43,7 +41,7 @@ def codewords(languages: int) -> np.ndarray:
 
 def features(text: str) -> np.ndarray | None:
     """Shares of hashed runs of one to three bytes in the lower-case text; None without any letter."""
-    if not _LETTER.search(text):
+    if not any(map(str.isalpha, text)):
         return None
     raw = np.frombuffer(f" {text.lower()} ".encode(), np.uint8).astype(np.uint32)
     counts = np.zeros(FEATURES)
