@@ -110,4 +110,5 @@ def judge(docs: DataFrame, vocabulary: str) -> DataFrame:
     fits = inside(MEASURES[0]) & inside(MEASURES[1]) & inside(MEASURES[2])
     kept = ~F.col("base_failed") & F.coalesce(fits, F.lit(False))
     judged = measured.join(usual, F.col("lang").eqNullSafe(F.col("of")), "left").withColumn("kept", kept)
-    return judged.select("doc_id", *COUNTS, "base_failed", "kept", *MEASURES)
+    rules = [name for name in COUNTS if name != "n_tokens"]
+    return judged.select("doc_id", *rules, "base_failed", "kept", "n_tokens", *MEASURES)
