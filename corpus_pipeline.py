@@ -21,18 +21,19 @@ TOXIC_FROM = 0.5
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` stored with a number of its own for every row, as ids can be null, repeated or shared by different texts."""
-    return write_table(docs.withColumn("_row", F.monotonically_increasing_id()), workspace(docs.sparkSession, "numbered-documents"))
+    """``row, doc``: the documents stored under a number of their own, as ids can be null, repeated or shared by different texts."""
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("doc"))
+    return write_table(rows, workspace(docs.sparkSession, "numbered-documents"))
 
 
 def _by_row(numbered: DataFrame) -> DataFrame:
     """The documents under their row numbers, for operators that report what they find by ``doc_id``."""
-    return numbered.withColumn("doc_id", F.col("_row"))
+    return numbered.select(F.col("row").alias("doc_id"), "doc.text", "doc.lang")
 
 
 def _without(numbered: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents less the rows whose numbers are the ``doc_id`` of ``rejected``."""
-    return numbered.join(rejected.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")
+    return numbered.join(rejected.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,10 +52,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate group, that with the smallest id."""
     rows = _numbered(docs)
-    groups = simhash.near_duplicates(_by_row(rows)).select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").drop("_row")
+    groups = simhash.near_duplicates(_by_row(rows)).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -266,3 +266,58 @@ def test_filters_judge_rows_not_ids(spark, tmp_path):
     item = "seven small kettles boiled near a wooden bridge before dawn when nobody in town was awake to drink"
     spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert kept(corpus_pipeline.drop_benchmark_leaks, [*few, (None, item, "en"), (3, f"{few[0][1]} {item}", "en")]) == Counter(few)
+
+
+def test_short_and_unspaced_items_are_found(spark):
+    chinese = "\u6c34\u5728\u6807\u51c6\u5927\u6c14\u538b\u4e0b\u6cb8\u817e"
+    texts = [f"{prose(1, 40)} What is aspirin? {prose(2, 40)}", f"{prose(3, 20)} {chinese}{chinese[::-1]}", f"what {prose(4, 60)} is aspirin", None]
+    found = decontaminate.find_leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame([(1, "What is aspirin?"), (2, f"{chinese}\u3002"), (3, prose(9, 20) + " zinc")], "item_id long, text string"),
+    )
+    assert {(r.doc_id, r.item_id, r.score) for r in found.collect()} == {(0, 1, 1.0), (1, 2, 1.0)}
+
+
+def test_main_text_keeps_words_and_branches_apart(spark):
+    text = prose(5, 40)
+    html = f"<body><div class='w-1 notice'>Mind the gap</div><div class='w-1/2'><p>{text} super<wbr>cali<img src='x'>fragile<hr>end</p></div></body>"
+    rows = [(n, f"http://a.example/{n}", html.replace("end", f"end {n}")) for n in range(12)]
+    found = {r.page_id: r.text for r in style_tree.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {n: f"{text} supercalifragile\nend {n}" for n in range(12)}
+
+
+def test_main_text_of_elements_that_never_close():
+    from time import process_time
+
+    begin = process_time()
+    page = style_tree.Page("".join(f"<div class='c{n}'>word {n}" for n in range(5000)))
+    style_tree.branches(page.blocks, style_tree.marked(page.blocks), page.children)
+    assert [text for _, text in page.blocks] == [f"word {n}" for n in range(5000)]
+    assert process_time() - begin < 10  # some 1,000 times as long if each block looked at all elements around it
+
+
+def test_signs_are_no_language():
+    assert language.features("\u00bd \u00b2 42") is None and language.features("\u00bd a") is not None
+
+
+def test_pipeline_from_documents_to_sequences(spark, tmp_path):
+    # Invented insults mark the toxic documents.
+    insults = " grumblefark zvotnik" * 6
+    kept = [(n, f"{prose(n, 150 + n)}.", "en") for n in range(60)]
+    toxic = [(100 + n, prose(100 + n, 120) + insults, "en") for n in range(30)]
+    item = "seven small kettles boiled near a wooden bridge before dawn when nobody in town was awake to drink"
+    others = [(200, kept[7][1], "en"), (201, f"{prose(201, 140)} {item}", "en"), (202, "short", "en"), (203, None, None)]
+    rows = [(*row, "web", 5) for row in [*kept, *toxic, *others]]
+    tables = {
+        "documents": (rows, "doc_id long, text string, lang string, _row string, row int"),
+        "labels": ([(r[0], 1, int(100 <= r[0] < 200)) for r in rows], "doc_id long, quality int, toxic int"),
+        "benchmark": ([(1, item)], "item_id long, text string"),
+    }
+    for name, (values, kind) in tables.items():
+        spark.createDataFrame(values, kind).write.parquet(str(tmp_path / f"{name}.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {p.doc_id for p in pieces} == {doc for doc, *_ in kept}
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.drop_low_quality(spark, docs, str(tmp_path)).columns == docs.columns
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
