@@ -19,6 +19,10 @@ from bidseq.operators.roster import prefilter_by_keys
 from bidseq.schema import CATEGORICAL
 
 
+#: Codes of one column that are sent to all tasks.
+BROADCAST_CODES = 20_000
+
+
 def category_values(bids: DataFrame, columns: Sequence[str] = CATEGORICAL) -> DataFrame:
     """Distinct ``(column_name, value)`` pairs of normalised category values."""
     stacked = F.explode(
@@ -77,7 +81,8 @@ def encode(
     """Replace each category column by its code.
 
     Values absent from the dictionary take code n, the column's number of
-    codes. Columns must already hold normalised values.
+    codes. Columns must already hold normalised values. Codes of columns with few
+    values are sent to all tasks, so only columns with many can cause a shuffle.
     """
     if sizes is None:
         sizes = dictionary_sizes(dictionary)
@@ -86,6 +91,8 @@ def encode(
         codes = dictionary.where(F.col("column_name") == F.lit(c)).select(
             F.col("value").alias(c), F.col("code").alias(f"_code_{c}")
         )
+        if sizes.get(c, 0) <= BROADCAST_CODES:
+            codes = F.broadcast(codes)
         out = out.join(codes, c, "left").withColumn(
             c, F.coalesce(F.col(f"_code_{c}"), F.lit(int(sizes.get(c, 0)))).cast("int")
         ).drop(f"_code_{c}")

@@ -175,10 +175,10 @@ def describe_column(table_name: str, df: DataFrame, column: str) -> DataFrame:
     """
     c = F.col(column)
     dt = df.schema[column].dataType
-    exact_sum = F.sum(c.cast("decimal(38,0)")) if isinstance(dt, T.IntegralType) else F.sum(c)
+    exact_sum = (F.sum(c.cast("decimal(38,0)")) if isinstance(dt, T.IntegralType) else F.sum(c)).cast("double")
     stats = df.agg(
         F.count(c).alias("count"),
-        (exact_sum / F.count(c)).cast("double").alias("mean"),
+        F.try_divide(exact_sum, F.count(c).cast("double")).alias("mean"),
         F.stddev_samp(c.cast("double")).alias("std"),
         F.min(c).cast("double").alias("min"),
         F.max(c).cast("double").alias("max"),
