@@ -47,7 +47,7 @@ def bundle_path(spark: SparkSession, tables_dir: str, kind: str) -> str:
 class Prepared:
     """Labelled sequences split and scaled with a train-split scaler."""
 
-    sequences: DataFrame  # bidder_id, seq_len, seq, label, split (unscaled)
+    sequences: DataFrame  # bidder_id, seq_len, seq, label, split (unscaled); only the splits train and test are learned from and measured
     flat: DataFrame  # bidder_id, label, split, seq_len, features (scaled, flat)
     scaler: DataFrame
     dictionary: DataFrame
@@ -59,6 +59,11 @@ def prepare_sets(spark: SparkSession, tables_dir: str, seed: int = SEED, out_dir
     seqs = built.sequences
     split = prepare.stratified_split(seqs.select("bidder_id", "label"), 0.2, seed)
     with_split = seqs.join(split.select("bidder_id", "split"), "bidder_id")
+    return scale_split(spark, with_split, built.dictionary, out_dir)
+
+
+def scale_split(spark: SparkSession, with_split: DataFrame, dictionary: DataFrame, out_dir: str) -> Prepared:
+    """Write split sequences and scale them all by their train split."""
     with_split = store.write_table(with_split, os.path.join(out_dir, "split_sequences"))
     scaler = prepare.fit_scaler(with_split.where(F.col("split") == "train"))
     means, stds = prepare.scaler_arrays(scaler)
@@ -70,7 +75,7 @@ def prepare_sets(spark: SparkSession, tables_dir: str, seed: int = SEED, out_dir
         "bidder_id", "label", "split", "seq_len", flatten_steps(F.col("seq")).alias("features")
     )
     flat = store.write_table(flat, os.path.join(out_dir, "flat"))
-    return Prepared(with_split, flat, scaler, built.dictionary)
+    return Prepared(with_split, flat, scaler, dictionary)
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:

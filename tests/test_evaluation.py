@@ -12,7 +12,7 @@ from bidseq.models.bundle import load_bundle
 from bidseq.models.linear import fit_logistic, fit_logistics
 from bidseq.models.own import score_sequences
 from bidseq.models.partials import PARTIALS, add_up, partial_sums
-from bidseq.plans import evaluation, score_reports, training
+from bidseq.plans import evaluation, experiments, score_reports, training
 from bidseq.sources.catalogue import ingest_delivery, latest_tables
 from bidseq.sources.tables import read_table
 
@@ -92,6 +92,32 @@ def test_every_bidder_is_scored_by_a_model_that_never_saw_it(spark, tables):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
+def test_early_scores_end_at_those_of_full_sequences(spark, tables):
+    rows = experiments.early_detection(spark, tables, (3, 500)).collect()
+    full = {(r.bidder_id, r.split, r.score) for r in training.train_bot_classifier(spark, tables).collect()}
+    assert {(r.bidder_id, r.split, r.score) for r in rows if r.history == 500} == full
+    assert {r.seq_len for r in rows if r.history == 3} == {3} and len(rows) == 2 * len(full)
+
+
+def test_balancing_methods_share_one_test_set(spark, tables):
+    rows = {r.method: r for r in experiments.balancing_experiments(spark, tables, target=0).collect()}
+    assert sorted(rows) == ["copies", "none", "synthetic", "weights"]
+    assert {(r.support, r.bots, r.tp + r.fn) for r in rows.values()} == {(11, 3, 3)}
+    assert rows["copies"][1:] == rows["none"][1:]
+    trained = {r.model: r for r in evaluation.train_and_evaluate(spark, tables).collect()}["classifier"]
+    assert all(rows["synthetic"][name] == trained[name] for name in ("tp", "fp", "fn", "precision", "recall", "f1", "accuracy"))
+
+
+def test_unlabelled_bidders_join_the_training(spark, tables):
+    rows = {r.bidder_id: r for r in experiments.semi_supervised_training(spark, tables).collect()}
+    assert Counter(r.role for r in rows.values()) == {"train": 41, "test": 11, "unlabelled": 5}  # one bidder has no bids
+    base = {r.bidder_id: r.score for r in training.train_bot_classifier(spark, tables).collect()}
+    assert all(rows[bidder].base_score == score for bidder, score in base.items())
+    for row in rows.values():
+        sure = 1.0 if row.base_score >= 0.9 else 0.0 if row.base_score <= 0.1 else None
+        assert row.pseudo_label == (sure if row.role == "unlabelled" else None) and 0 <= row.score <= 1
+
+
 def test_models_fitted_together_equal_models_fitted_alone(spark):
     draw = np.random.default_rng(1)
     points = [(str(n % 2), draw.standard_normal(4).tolist(), float(n % 3 == 0), 1.0) for n in range(90)]
