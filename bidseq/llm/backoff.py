@@ -25,12 +25,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidseq.llm.tokens import encoder, utf8
+from bidseq.llm.tokens import encoder, forget_words, utf8
 from bidseq.sources.store import checkpoint_dir
 
 FACTOR = 0.4
 LEAST_COUNT = 2
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_500_000
 PART_TOKENS = 4_000_000
 #: Stand before the first token of a text, after the last, and in front of a bigram.
 START, END, PAIR = 0xFFFF, 0xFFFE, 0xFFFD
@@ -124,6 +124,7 @@ def score(docs: DataFrame, vocabulary: str) -> DataFrame:
     def count_tokens(batches):
         import pyarrow as pa
 
+        forget_words()
         counts = np.zeros(START, np.int64)
         for batch in batches:
             for tokens in batch.column("tokens").to_pylist():
@@ -144,6 +145,7 @@ def score(docs: DataFrame, vocabulary: str) -> DataFrame:
     def ask(batches):
         import pyarrow as pa
 
+        forget_words()
         lows = edges()
         for batch in batches:
             for row in batch.to_pylist():
@@ -158,6 +160,7 @@ def score(docs: DataFrame, vocabulary: str) -> DataFrame:
     def answer(table):
         import pyarrow as pa
 
+        forget_words()
         asked = table.to_pylist()
         low = edges()[asked[0]["part"]]
         grams = np.concatenate([low + np.cumsum(unpack(r["gaps"], r["n"]), dtype=np.uint64) for r in asked])
@@ -170,6 +173,7 @@ def score(docs: DataFrame, vocabulary: str) -> DataFrame:
     def add_up(block, answers):
         import pyarrow as pa
 
+        forget_words()
         row = block.to_pylist()[0]
         ids, grams, starts = ngrams(row["tokens"], row["lengths"])
         _, which = np.unique(grams, return_inverse=True)

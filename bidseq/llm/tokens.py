@@ -119,6 +119,11 @@ def encoder(path: str) -> WordEncoder:
     return _encoders[path]
 
 
+def forget_words() -> None:
+    """Free the memory of the worker's encoders, for stages that need it for something else."""
+    _encoders.clear()
+
+
 def utf8(column) -> list[bytes]:
     """An Arrow string column as UTF-8 bytes, nulls as empty texts."""
     import pyarrow as pa
