@@ -7,6 +7,7 @@ give the same result in any partitioning or row order.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -132,6 +133,21 @@ def scaled_value_check(sequences: DataFrame) -> DataFrame:
     return cells.agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("std"))
 
 
+def _candidates(queries: np.ndarray, refs: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """Per query the places of the ``k`` nearest refs and of all that may tie with them.
+
+    Matrix products give squared distances fast but rounded; the slack covers the
+    rounding, so exact distances of few refs settle the order.
+    """
+    lengths = (refs**2).sum(axis=1)
+    for part in np.array_split(queries, math.ceil(len(queries) / 256)):
+        own = (part**2).sum(axis=1)
+        squares = own[:, None] + lengths - 2 * part @ refs.T
+        reach = np.partition(squares, k - 1, axis=1)[:, k - 1] if len(refs) > k else np.full(len(part), np.inf)
+        reach = reach + 1e-9 * (own + lengths.max())
+        yield from (np.flatnonzero(row <= limit) for row, limit in zip(squares, reach))
+
+
 def _block_knn(k: int):
     def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
         q = pdf[pdf["_role"] == "q"]
@@ -140,12 +156,12 @@ def _block_knn(k: int):
         if len(q) and len(r):
             rv = np.stack(r["vec"].to_numpy()).astype(np.float64)
             rid = r["id"].to_numpy()
-            for qid, qv in zip(q["id"].to_numpy(), q["vec"].to_numpy()):
-                d = np.sqrt(((rv - np.asarray(qv, dtype=np.float64)) ** 2).sum(axis=1))
-                keep = rid != qid
-                dd, ii = d[keep], rid[keep]
-                if len(dd) == 0:
+            qs = np.stack(q["vec"].to_numpy()).astype(np.float64)
+            for qid, qv, near in zip(q["id"].to_numpy(), qs, _candidates(qs, rv, k + 1)):  # the point itself may be one
+                near = near[rid[near] != qid]
+                if len(near) == 0:
                     continue
+                dd, ii = np.sqrt(((rv[near] - qv) ** 2).sum(axis=1)), rid[near]
                 order = np.lexsort((ii, dd))[:k]
                 out_id += [qid] * len(order)
                 out_rank += list(range(1, len(order) + 1))
@@ -223,7 +239,7 @@ def smote(
     n_new = max(0, n_humans - n_bots)
     if n_new == 0:
         return original
-    indexed = index_within(bots.select("bidder_id", "features").withColumn("_g", F.lit(0)), ["_g"], ["bidder_id"], "_bi")
+    indexed = index_within(bots.select("bidder_id").withColumn("_g", F.lit(0)), ["_g"], ["bidder_id"], "_bi")
     points = bots.select(F.col("bidder_id").alias("id"), F.col("features").alias("vec"))
     if approximate:
         knn = approx_neighbours(points, k, seed=seed)
@@ -235,10 +251,12 @@ def smote(
         (F.pmod(F.xxhash64(F.lit(seed), F.lit("nb"), F.col("id")), F.lit(min(k, n_bots - 1))) + 1).cast("int").alias("rank"),
         unit_uniform(seed, "u", F.col("id")).alias("_u"),
     )
-    base = draws.join(indexed.select("_bi", "bidder_id", F.col("features").alias("_x")), "_bi")
-    with_nb = base.join(knn.select("bidder_id", "rank", "neighbour_id"), ["bidder_id", "rank"])
-    nb_vecs = bots.select(F.col("bidder_id").alias("neighbour_id"), F.col("features").alias("_y"))
-    synth = with_nb.join(nb_vecs, "neighbour_id").select(
+    # Pairs are chosen by id first; only then do vectors join them.
+    pairs = draws.join(indexed.select("_bi", "bidder_id"), "_bi").join(
+        knn.select("bidder_id", "rank", "neighbour_id"), ["bidder_id", "rank"]
+    )
+    ends = [bots.select(F.col("bidder_id").alias(i), F.col("features").alias(v)) for i, v in (("bidder_id", "_x"), ("neighbour_id", "_y"))]
+    synth = pairs.join(ends[0], "bidder_id").join(ends[1], "neighbour_id").select(
         F.lit(None).cast("string").alias("bidder_id"),
         F.lit(1.0).alias("label"),
         F.lit(True).alias("synthetic"),

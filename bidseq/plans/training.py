@@ -19,7 +19,7 @@ from bidseq.functions.arrays import flatten_steps
 from bidseq.models.bundle import Bundle, load_bundle, save_bundle
 from bidseq.models.linear import fit_logistic
 from bidseq.models.reconstruction import fit_reconstruction
-from bidseq.operators import prepare, scores, sequences
+from bidseq.operators import prepare, roster, scores, sequences
 from bidseq.plans.sequence_jobs import (
     LABELLED_SEQUENCES_SQL,
     SCORING_SEQUENCES_SQL,
@@ -79,9 +79,13 @@ def scale_split(spark: SparkSession, with_split: DataFrame, dictionary: DataFram
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact bidder-level 80/20 split keeping the bot/human ratio (seed 42)."""
-    built = labelled_set(spark, tables_dir)
-    return prepare.stratified_split(built.sequences.select("bidder_id", "label"), 0.2, SEED)
+    """Exact bidder-level 80/20 split keeping the bot/human ratio (seed 42).
+
+    The labelled bidders are those with bids; no sequence is built to find them.
+    """
+    labels = roster.labelled_bidders(read_train_roster(spark, tables_dir))
+    seen = roster.prefilter_by_keys(read_bids(spark, tables_dir), labels.select("bidder_id")).select("bidder_id").distinct()
+    return prepare.stratified_split(labels.join(seen, "bidder_id"), 0.2, SEED)
 
 
 def fit_scaler(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -357,3 +357,8 @@ def test_smote_with_approximate_neighbours(spark):
     synth = [r for r in out if r["synthetic"]]
     assert len(synth) == 12
     assert all(0.0 <= r["features"][0] <= 7.0 and r["features"][0] == pytest.approx(r["features"][1]) for r in synth)
+
+
+def test_mean_of_whole_numbers_is_rounded_once(spark):
+    numbers = spark.createDataFrame([(1,), (1,), (2,)], "x long")
+    assert profile.describe_column("t", numbers, "x").first()["mean"] == 4 / 3
