@@ -118,7 +118,7 @@ def score(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = f"{checkpoint_dir(spark)}/token-blocks-{uuid.uuid4().hex}"
-    token_blocks(docs, vocabulary).write.parquet(folder)
+    token_blocks(docs, vocabulary).write.option("compression", "zstd").parquet(folder)
     blocks = spark.read.parquet(folder)
 
     def count_tokens(batches):
