@@ -13,7 +13,8 @@ from bidseq.sources.store import checkpoint_dir
 from bidseq.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-PIECE_VOCABULARY = "piece_bpe_32k.model"
+#: A vocabulary made for English and one made for many languages.
+RANK_VOCABULARIES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
 
 
 def fold(folds: int) -> Column:
@@ -43,7 +44,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts, tokeniser measures and verdict of every document."""
-    return fertility.judge(read_table(spark, tables_dir, "documents"), default_tokenizer(PIECE_VOCABULARY))
+    return fertility.judge(read_table(spark, tables_dir, "documents"), [default_tokenizer(name) for name in RANK_VOCABULARIES])
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ asks the tokeniser only for new ones.
 from __future__ import annotations
 
 import os
+from base64 import b64decode
 from collections.abc import Callable
 
 import numpy as np
@@ -76,18 +77,11 @@ def _load_word_bpe(path: str) -> Encode:
     return encode if encode(PROBES) == whole(PROBES) else whole
 
 
-def _load_pieces(path: str) -> Encode:
-    from sentencepiece import SentencePieceProcessor
-
-    pieces = SentencePieceProcessor(model_file=path)
-    return lambda words: pieces.encode(words, num_threads=1)
-
-
 class WordEncoder:
     """Ids of whole texts as little-endian unsigned integers of one width."""
 
     def __init__(self, path: str):
-        self.encode_words = _load_pieces(path) if path.endswith(".model") else _load_word_bpe(path)
+        self.encode_words = _load_word_bpe(path)
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
@@ -124,6 +118,49 @@ def forget_words() -> None:
     _encoders.clear()
 
 
+#: How byte-level rank vocabularies cut a text before merging.
+RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _is_partial(token: bytes) -> bool:
+    try:
+        token.decode()
+    except UnicodeDecodeError:
+        return True
+    return False
+
+
+class RankVocabulary:
+    """A byte-level vocabulary from a file of ranks, for statistics of whole texts.
+
+    ``partial`` tells for each id whether the token is only a part of a
+    character, which is how such a vocabulary spells what it doesn't know.
+    """
+
+    def __init__(self, path: str):
+        from tiktoken import Encoding
+
+        with open(path, "rb") as lines:
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = Encoding(os.path.basename(path), pat_str=RANK_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.partial = np.zeros(max(ranks.values()) + 1, bool)
+        self.partial[[rank for token, rank in ranks.items() if _is_partial(token)]] = True
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text's words, each gap between them taken as one space."""
+        return np.array(self.encoding.encode_ordinary(" ".join(text.split())), np.int64)
+
+
+_rank_vocabularies: dict[str, RankVocabulary] = {}
+
+
+def rank_vocabulary(path: str) -> RankVocabulary:
+    """The worker's copy of a rank vocabulary, loaded once per Python process."""
+    if path not in _rank_vocabularies:
+        _rank_vocabularies[path] = RankVocabulary(path)
+    return _rank_vocabularies[path]
+
+
 def utf8(column) -> list[bytes]:
     """An Arrow string column as UTF-8 bytes, nulls as empty texts."""
     import pyarrow as pa

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidseq.llm import decontaminate, fertility, packing, simhash, toxicity
-from bidseq.llm.jobs import PIECE_VOCABULARY, WORD_VOCABULARY
+from bidseq.llm.jobs import RANK_VOCABULARIES, WORD_VOCABULARY
 from bidseq.llm.tokens import default_tokenizer
 from bidseq.sources.store import checkpoint_dir, workspace, write_table
 from bidseq.sources.tables import read_table
@@ -45,7 +45,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that pass the word and tokeniser rules."""
     rows = _numbered(docs)
-    judged = fertility.judge(_by_row(rows), default_tokenizer(PIECE_VOCABULARY))
+    judged = fertility.judge(_by_row(rows), [default_tokenizer(name) for name in RANK_VOCABULARIES])
     return _without(rows, judged.where(~F.col("kept")))
 
 

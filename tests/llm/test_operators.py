@@ -15,7 +15,7 @@ import pytest
 import corpus_pipeline
 from bidseq.llm import backoff, decontaminate, fertility, language, packing, records, ring, simhash, style_tree, toxicity
 from bidseq.llm.components import connected_components
-from bidseq.llm.tokens import default_tokenizer
+from bidseq.llm.tokens import default_tokenizer, rank_vocabulary
 from bidseq.sources.store import checkpoint_dir
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -181,7 +181,7 @@ def test_leaks_are_found_exact_and_edited(spark, docs, empty):
 
 
 def test_quality_rules_keep_prose_and_reject_noise(spark, docs, empty):
-    path = default_tokenizer("piece_bpe_32k.model")
+    path = [default_tokenizer(name) for name in ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")]
     noisy = [(1000 + n, prose(n, 150).upper().replace(" ", "%%% "), "en") for n in range(3)]
     clean = [(n, prose(n, 150 + n), "en") for n in range(60)]
     verdicts = {r.doc_id: r.kept for r in fertility.judge(spark.createDataFrame(clean + noisy, "doc_id long, text string, lang string"), path).collect()}
@@ -192,6 +192,25 @@ def test_quality_rules_keep_prose_and_reject_noise(spark, docs, empty):
     assert fertility.judge(empty, path).count() == 0
 
 
+def test_tokeniser_measures_of_odd_texts():
+    vocabulary = rank_vocabulary(default_tokenizer("byte_bpe_50k.tiktoken"))
+    assert fertility.measure(" \n" * 500_000, 0, vocabulary) == (0, None, None, None)
+    assert fertility.measure("the the the", 9, vocabulary)[0] == 3
+    tokens, chars_per_token, byte_share, entropy = fertility.measure("\u1202\u1203", 2, vocabulary)  # spelled in bytes
+    assert byte_share == 1 and chars_per_token == 2 / tokens and 0 < entropy <= 1
+    draw = random.Random(4)
+    for _ in range(300):
+        text = "".join(draw.choice("ab #|\n\t\u00e9\u3000") for _ in range(draw.randrange(60)))
+        words = [w for w in text.translate({10: " ", 9: " "}).split(" ") if w]
+        lines = [line for line in text.split("\n") if line.strip(" \t")]
+        windows = Counter(zip(words, words[1:], words[2:]))
+        repeated = {n + k for n in range(len(words) - 2) if windows[tuple(words[n : n + 3])] > 1 for k in range(3)}
+        copies = sum(line in lines[:n] for n, line in enumerate(lines))
+        assert fertility.count_words(text.encode()) == (
+            len(words), sum(map(len, words)), text.count("#") + text.count("|"), copies, len(repeated)
+        )
+
+
 def test_languages_by_codewords(docs, empty):
     # Made-up words in the manner of three languages.
     styles = {"en": ["the", "with", "thing", "ought"], "es": ["ción", "los", "mente", "año"], "de": ["über", "schaft", "und", "keit"]}
