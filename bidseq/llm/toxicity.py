@@ -22,9 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled texts to learn from, at most; those with the lowest hash of their id are taken.
+#: Labelled texts to learn from, at most; those with the lowest hash of their id are taken, longer ones than
+#: MAX_LETTERS teach nothing, so that the sample's size is bounded too.
 MAX_TOXIC = 1000
 MAX_ORDINARY = 3000
+MAX_LETTERS = 50_000
 #: How many times more often wording must occur in lines of toxic texts than in others, and in how many lines.
 EXCESS = 10
 LEAST_LINES = 3
@@ -158,17 +160,22 @@ def _logistic(x):
 def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``docs(doc_id, text)`` labelled by ``labels(doc_id, toxic)``.
 
-    Takes at most ``MAX_TOXIC`` texts with label 1 and ``MAX_ORDINARY`` with 0;
-    rows with a null id, text or label teach nothing. Without texts of both
-    labels the model scores every text 0.
+    Takes at most ``MAX_TOXIC`` ids with label 1 and ``MAX_ORDINARY`` with 0, of
+    those that ``docs`` has a text for, so a small part of a labelled corpus
+    teaches as much as it can. Rows with a null id, text or label teach nothing,
+    repeated rows teach once, of different texts with one id the first in order
+    of letters teaches; other columns are ignored. Without texts of both labels,
+    as with empty tables, the model scores every text 0.
     """
     order = F.xxhash64("doc_id")
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("doc_id is not null").distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
-    chosen = known.where("toxic = 1").orderBy(order).limit(MAX_TOXIC).union(
-        known.where("toxic = 0").orderBy(order).limit(MAX_ORDINARY)
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.length("text") <= MAX_LETTERS)
+    present = known.join(texts.select("doc_id"), "doc_id", "left_semi")
+    chosen = present.where("toxic = 1").orderBy(order).limit(MAX_TOXIC).union(
+        present.where("toxic = 0").orderBy(order).limit(MAX_ORDINARY)
     )
-    rows = texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text", "toxic").collect()
+    single = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    rows = single.orderBy("doc_id", "toxic").collect()
     toxic, ordinary = ([r.text for r in rows if r.toxic == label] for label in (1, 0))
     if not toxic or not ordinary:
         return ToxicityModel(b"", b"")

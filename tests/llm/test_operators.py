@@ -11,6 +11,7 @@ from math import log
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bidseq.llm import backoff, decontaminate, fertility, language, packing, records, ring, simhash, style_tree, toxicity
@@ -228,7 +229,7 @@ def test_languages_by_codewords(docs, empty):
     assert min((many[a] != many[b]).sum() for a in range(12) for b in range(a)) >= 15
 
 
-def test_toxicity_on_unseen_texts(spark, docs, empty):
+def test_toxicity_on_unseen_texts(spark, docs, empty, monkeypatch):
     # "grumblefark" and the like are invented stand-ins for insults.
     insults = ["grumblefark", "zvotnik", "plinkhead"]
     texts = [(n, prose(n, 60) + (f"\n{prose(n + 500, 9)} {insults[n % 3]} {prose(n, 5)} {insults[(n + 1) % 3]}" if n % 2 else "")) for n in range(200)]
@@ -236,6 +237,13 @@ def test_toxicity_on_unseen_texts(spark, docs, empty):
     labels = spark.createDataFrame([(n, n % 2) for n in range(120)], "doc_id long, toxic int")
     scores = {r.doc_id: r.score for r in table.select("doc_id", toxicity.toxicity(toxicity.learn(table, labels)).alias("score")).collect()}
     assert sum((scores[n] >= 0.5) == n % 2 for n in range(120, 200)) >= 76
+    few = table.where("doc_id between 40 and 99")  # most labels have no text here
+    monkeypatch.setattr(toxicity, "MAX_TOXIC", 30)
+    monkeypatch.setattr(toxicity, "MAX_ORDINARY", 30)
+    learned = toxicity.learn(few.union(few).withColumn("toxic", F.lit("clash")), labels)
+    once = toxicity.learn(few, labels)
+    assert (learned.toxic, learned.ordinary) == (once.toxic, once.ordinary) and learned.toxic
+    assert sum((learned.score(text) >= 0.5) == n % 2 for n, text in texts[120:]) >= 70
     nothing = toxicity.learn(empty, labels)
     assert docs.select(toxicity.toxicity(nothing).alias("s")).where("s = 0").count() == docs.count()
 
