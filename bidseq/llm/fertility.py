@@ -12,7 +12,7 @@ a text must look usual to all. A rule on plain word counts goes first.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -24,8 +24,7 @@ from bidseq.llm.tokens import RankVocabulary, rank_vocabulary
 from bidseq.sources.store import checkpoint_dir
 
 MEASURES = ("chars_per_token", "byte_share", "entropy")
-#: Half width of a rejection band around the median, in interquartile ranges, and the least such range per measure.
-BAND = 2.0
+#: The least interquartile range taken for a measure; bands are multiples of that range around the median.
 LEAST_RANGE = {"chars_per_token": 0.05, "byte_share": 0.01, "entropy": 0.01}
 #: Texts with fewer tokens than this scatter more; their bands widen with the root of what is missing.
 STEADY_TOKENS = 1000
@@ -96,11 +95,12 @@ def measures(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string")).mapInArrow(run, kind)
 
 
-def judge(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
+def judge(docs: DataFrame, vocabularies: Mapping[str, float]) -> DataFrame:
     """Word counts, ``base_failed``, ``kept`` and measures for every row of ``docs(doc_id, text, lang)``.
 
-    ``vocabularies``: paths of the rank files to measure with. ``base_failed``:
-    under 50 words, or over half of the words in repeated three-word windows.
+    ``vocabularies``: paths of the rank files to measure with, and the half width
+    of each one's rejection bands in interquartile ranges. ``base_failed``: under
+    50 words, or over half of the words in repeated three-word windows.
     Bands are set per language by the quartiles of all texts that pass that rule;
     a null language is a group of its own. Texts that fail the rule are not kept,
     others are kept while each measure of each vocabulary lies in its band. Null
@@ -109,7 +109,8 @@ def judge(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    measured = measures(docs, vocabularies).withColumn("base_failed", failed).checkpoint()
+    measured = measures(docs, list(vocabularies)).withColumn("base_failed", failed).checkpoint()
+    bands = list(vocabularies.values())
     numbered = [(name, k) for k in range(len(vocabularies)) for name in MEASURES]
     quartiles = [F.percentile_approx(f"{m}_{k}", [0.25, 0.5, 0.75], 1000).alias(f"{m}_{k}_usual") for m, k in numbered]
     usual = measured.where(~F.col("base_failed")).groupBy(F.col("lang").alias("of")).agg(*quartiles)
@@ -117,7 +118,7 @@ def judge(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
     def inside(name: str, k: int) -> Column:
         low, middle, high = (F.col(f"{name}_{k}_usual")[n] for n in range(3))
         slack = F.sqrt(STEADY_TOKENS / F.least(F.greatest(F.col(f"n_tokens_{k}"), F.lit(1)), F.lit(STEADY_TOKENS)))
-        width = BAND * slack * F.greatest(high - low, F.lit(LEAST_RANGE[name]))
+        width = bands[k] * slack * F.greatest(high - low, F.lit(LEAST_RANGE[name]))
         return F.abs(F.col(f"{name}_{k}") - middle) <= width
 
     fits = reduce(and_, [inside(name, k) for name, k in numbered])

@@ -13,8 +13,9 @@ from bidseq.sources.store import checkpoint_dir
 from bidseq.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-#: A vocabulary made for English and one made for many languages.
-RANK_VOCABULARIES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
+#: Vocabularies for quality rules and the half widths of their bands. The first was made for English and also finds
+#: passages in other languages odd, which are no fault, so its bands are wider.
+RANK_VOCABULARIES = {"byte_bpe_50k.tiktoken": 4.0, "byte_bpe_multi_50k.tiktoken": 2.0}
 
 
 def fold(folds: int) -> Column:
@@ -44,7 +45,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts, tokeniser measures and verdict of every document."""
-    return fertility.judge(read_table(spark, tables_dir, "documents"), [default_tokenizer(name) for name in RANK_VOCABULARIES])
+    return fertility.judge(read_table(spark, tables_dir, "documents"), {default_tokenizer(name): width for name, width in RANK_VOCABULARIES.items()})
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

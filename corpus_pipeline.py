@@ -45,7 +45,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that pass the word and tokeniser rules."""
     rows = _numbered(docs)
-    judged = fertility.judge(_by_row(rows), [default_tokenizer(name) for name in RANK_VOCABULARIES])
+    judged = fertility.judge(_by_row(rows), {default_tokenizer(name): width for name, width in RANK_VOCABULARIES.items()})
     return _without(rows, judged.where(~F.col("kept")))
 
 

@@ -182,7 +182,7 @@ def test_leaks_are_found_exact_and_edited(spark, docs, empty):
 
 
 def test_quality_rules_keep_prose_and_reject_noise(spark, docs, empty):
-    path = [default_tokenizer(name) for name in ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")]
+    path = {default_tokenizer("byte_bpe_50k.tiktoken"): 4.0, default_tokenizer("byte_bpe_multi_50k.tiktoken"): 2.0}
     noisy = [(1000 + n, prose(n, 150).upper().replace(" ", "%%% "), "en") for n in range(3)]
     clean = [(n, prose(n, 150 + n), "en") for n in range(60)]
     verdicts = {r.doc_id: r.kept for r in fertility.judge(spark.createDataFrame(clean + noisy, "doc_id long, text string, lang string"), path).collect()}
