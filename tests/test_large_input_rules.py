@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from bidseq.models.blocks import Block, pack
 from bidseq.models.linear import LinearModel
 from bidseq.operators import features, prepare
 from bidseq.operators.ordering import with_previous
@@ -63,3 +65,24 @@ def test_comparison_sees_a_difference_of_one():
     big = pd.DataFrame({"time": [9763200000000000000 // 2]})
     with pytest.raises(AssertionError):
         assert_frames_equal(big, big + 1)
+
+
+def _padded(n: int, steps: int = 500) -> np.ndarray:
+    """Vectors of up to 50 steps of eight values, padded alike."""
+    draw = np.random.default_rng(3)
+    rows = np.tile(draw.standard_normal(8), (n, steps))
+    for row in rows:
+        row[: 8 * draw.integers(0, 50)] = draw.standard_normal()
+    return rows
+
+
+def test_padding_takes_no_room_in_training_blocks():
+    rows, places = _padded(200), np.arange(200.0)
+    packed = pack(rows, places)
+    assert len(packed) < rows.nbytes / 6
+    block = Block(pa.scalar(packed))
+    order = block.values[0].astype(int)
+    assert (block.matrix() == rows[order]).all()
+    right = np.random.default_rng(4).standard_normal((4000, 2))
+    assert np.allclose(block.times(right), rows[order] @ right)
+    assert np.allclose(block.turned_times(places[order]), rows.T @ places)
