@@ -86,3 +86,15 @@ def test_padding_takes_no_room_in_training_blocks():
     right = np.random.default_rng(4).standard_normal((4000, 2))
     assert np.allclose(block.times(right), rows[order] @ right)
     assert np.allclose(block.turned_times(places[order]), rows.T @ places)
+
+
+def test_neighbours_are_searched_in_packed_blocks(spark):
+    rows = _padded(60)
+    rows[30:] = rows[:30]  # every point has a copy, mostly in another block
+    points = spark.createDataFrame([(f"p{i:02d}", row.tolist()) for i, row in enumerate(rows)], "id string, vec array<double>")
+    found = prepare.nearest_neighbours(points, 1, block_rows=8)
+    assert "vecs" in found._jdf.queryExecution().analyzed().toString()
+    nearest = {r["bidder_id"]: (r["neighbour_id"], r["distance"]) for r in found.collect()}
+    gaps = np.sqrt(((rows[:, None] - rows) ** 2).sum(axis=2))
+    np.fill_diagonal(gaps, np.inf)
+    assert nearest == {f"p{i:02d}": (f"p{row.argmin():02d}", 0.0) for i, row in enumerate(gaps)}
