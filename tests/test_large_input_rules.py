@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -9,9 +12,11 @@ import pytest
 
 from bidseq.models.blocks import Block, pack
 from bidseq.models.linear import LinearModel
-from bidseq.operators import features, prepare
+from bidseq.operators import encoding, features, prepare, sequences
 from bidseq.operators.ordering import with_previous
-from bidseq.sources import store
+from bidseq.plans.exposure import velocity_ip_features
+from bidseq.schema import BIDS_SCHEMA
+from bidseq.sources import csv_ingest, store
 from tests.frames import assert_frames_equal
 
 
@@ -98,3 +103,11 @@ def test_neighbours_are_searched_in_packed_blocks(spark):
     gaps = np.sqrt(((rows[:, None] - rows) ** 2).sum(axis=2))
     np.fill_diagonal(gaps, np.inf)
     assert nearest == {f"p{i:02d}": (f"p{row.argmin():02d}", 0.0) for i, row in enumerate(gaps)}
+
+
+def test_headers_need_only_the_start_of_a_file(spark, tmp_path):
+    # Made up for the test: the end of the file is missing, so reading all of it fails.
+    cells = np.random.default_rng(3).integers(0, 1 << 62, 300_000)
+    packed = gzip.compress(("bid_id,time\n" + "\n".join(f"{a},1" for a in cells)).encode())
+    (tmp_path / "bids 1.csv.gz").write_bytes(packed[: len(packed) - 1000])
+    assert list(csv_ingest._headers(spark, str(tmp_path))) == ["bid_id,time"]
