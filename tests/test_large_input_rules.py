@@ -111,3 +111,22 @@ def test_headers_need_only_the_start_of_a_file(spark, tmp_path):
     packed = gzip.compress(("bid_id,time\n" + "\n".join(f"{a},1" for a in cells)).encode())
     (tmp_path / "bids 1.csv.gz").write_bytes(packed[: len(packed) - 1000])
     assert list(csv_ingest._headers(spark, str(tmp_path))) == ["bid_id,time"]
+
+
+def _bids(spark, rows: int = 6):
+    return spark.createDataFrame([(i, f"b{i % 3}", "a", "m", "d", i, "us", "1", "u") for i in range(rows)], BIDS_SCHEMA)
+
+
+def _plan(df, name: str = "optimizedPlan") -> str:
+    return getattr(df._jdf.queryExecution(), name)().toString()
+
+
+def test_unseen_values_of_few_bidders_are_counted_without_bidders(spark):
+    bids = _bids(spark)
+    dictionary = encoding.fit_dictionary(bids.where("bid_id < 0"))
+    found = encoding.unseen_category_rate(bids, bids.where("bidder_id <> 'b0'").select("bidder_id"), dictionary)
+    assert {(r["column_name"], r["bids"], r["unseen_bids"], r["unseen_values"]) for r in found.collect()} == {
+        (c, 4, 4, 1) for c in ("device", "country", "auction", "merchandise")
+    }
+    groups = [line for line in _plan(found).splitlines() if "Aggregate [" in line and "_n" in line]
+    assert groups and not any("bidder_id" in line for line in groups)
