@@ -130,3 +130,14 @@ def test_unseen_values_of_few_bidders_are_counted_without_bidders(spark):
     }
     groups = [line for line in _plan(found).splitlines() if "Aggregate [" in line and "_n" in line]
     assert groups and not any("bidder_id" in line for line in groups)
+
+
+def test_bids_move_once_to_find_the_busiest_minute(spark, tmp_path):
+    minute = 60_000_000_000
+    # Across the full hour: three bids within 60 seconds, one of them delivered twice, and one just too late.
+    times = [60 * minute - 5, 60 * minute, 60 * minute, 61 * minute - 6, 61 * minute - 5]
+    rows = [(i if i < 2 else i - 1, "b", "a", "m", "d", t, "us", None, "u") for i, t in enumerate(times)]
+    spark.createDataFrame(rows, BIDS_SCHEMA).write.parquet(str(tmp_path / "bids.parquet"))
+    found = velocity_ip_features(spark, str(tmp_path))
+    assert found.first()["peak_auction_bids"] == 3
+    assert len(re.findall(r"Exchange hashpartitioning\(bidder_id#\d+, auction#", _plan(found, "executedPlan"))) == 1
