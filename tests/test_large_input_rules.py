@@ -141,3 +141,10 @@ def test_bids_move_once_to_find_the_busiest_minute(spark, tmp_path):
     found = velocity_ip_features(spark, str(tmp_path))
     assert found.first()["peak_auction_bids"] == 3
     assert len(re.findall(r"Exchange hashpartitioning\(bidder_id#\d+, auction#", _plan(found, "executedPlan"))) == 1
+
+
+def test_sequences_are_padded_after_their_join(spark):
+    bids = _bids(spark)
+    found = sequences.scoring_sequences(bids, bids.select("bidder_id"), encoding.fit_dictionary(bids), 50)
+    above, below = _plan(found).split("Join", 1)
+    assert "array_repeat" in above and "array_repeat" not in below
