@@ -148,3 +148,11 @@ def test_sequences_are_padded_after_their_join(spark):
     found = sequences.scoring_sequences(bids, bids.select("bidder_id"), encoding.fit_dictionary(bids), 50)
     above, below = _plan(found).split("Join", 1)
     assert "array_repeat" in above and "array_repeat" not in below
+
+
+def test_stored_sequences_hold_no_padding(spark):
+    bids, path = _bids(spark), store.workspace(spark, "stored_test")
+    built = sequences.build_sequences(bids, encoding.fit_dictionary(bids), 50)
+    read = sequences.stored(built, path, 50)
+    assert_frames_equal(read.toPandas(), built.toPandas())
+    assert {len(r["seq"]) for r in store.read_latest(spark, path).collect()} == {2}
