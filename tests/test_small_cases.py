@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidseq.functions.arrays import flatten_steps, unflatten
+from bidseq.models.blocks import Padding
+from bidseq.models.linear import fit_logistic
 from bidseq.models.reconstruction import Reconstruction
 from bidseq.operators import encoding, features, ordering, prepare, profile, roster, scores, sequences
 from bidseq.schema import BIDS_SCHEMA
@@ -362,3 +364,24 @@ def test_smote_with_approximate_neighbours(spark):
 def test_mean_of_whole_numbers_is_rounded_once(spark):
     numbers = spark.createDataFrame([(1,), (1,), (2,)], "x long")
     assert profile.describe_column("t", numbers, "x").first()["mean"] == 4 / 3
+
+
+def test_vectors_without_their_padding_give_the_same_model(spark):
+    padding = Padding((0.5, -1.0), 8)
+    rng = np.random.default_rng(3)
+    rows = [(f"b{i:02}", float(i % 3 == 0), [float(v) for v in rng.standard_normal(2 * (i % 5))]) for i in range(40)]
+    short = spark.createDataFrame(rows, "bidder_id string, label double, features array<double>")
+    full = short.withColumn("features", padding.extend("features"))
+    assert {len(r.features) for r in full.collect()} == {8}
+
+    balanced = prepare.smote(short, 3, 42, padding=padding)
+    wanted = prepare.smote(full, 3, 42)
+    got = sorted(r.features for r in balanced.withColumn("features", padding.extend("features")).collect())
+    assert np.allclose(got, sorted(r.features for r in wanted.collect()), rtol=1e-12, atol=0)
+    assert max(len(r.features) for r in balanced.where("synthetic").collect()) <= 8
+    assert any(len(r.features) < 8 for r in balanced.where("synthetic").collect())
+
+    a, b = fit_logistic(balanced, short, epochs=5, padding=padding), fit_logistic(wanted, full, epochs=5)
+    assert np.allclose(a.weights, b.weights, rtol=1e-9) and a.history[-1] == pytest.approx(b.history[-1], rel=1e-9)
+    scores = [{r.bidder_id: r.score for r in found.collect()} for found in (a.score_column(short, padding=padding), b.score_column(full))]
+    assert scores[0] == pytest.approx(scores[1], rel=1e-9)
