@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidseq.functions.arrays import flatten_steps, pad_steps
+from bidseq.functions.arrays import pad_steps
 from bidseq.models.bundle import Bundle
 from bidseq.operators import encoding, prepare, sequences
 from bidseq.schema import DEFAULT_MAX_LEN, FEATURES
@@ -87,10 +87,9 @@ def stream_bidder_scoring(
 
     def rebuild(history: DataFrame, touched: DataFrame) -> DataFrame:
         seqs = sequences.build_sequences(history, dictionary, max_len, sizes)
-        flat = prepare.apply_scaler(seqs, means, stds).select(
-            "bidder_id", "seq_len", flatten_steps(F.col("seq")).alias("features")
-        )
-        return bundle.model.score_column(flat, out="prediction").select("bidder_id", "seq_len", "prediction")
+        short = seqs.select("bidder_id", "seq_len", prepare.scaled_vector(means, stds).alias("features"))
+        padding = prepare.scaled_padding(means, stds, max_len)
+        return bundle.model.score_column(short, out="prediction", padding=padding).select("bidder_id", "seq_len", "prediction")
 
     process = rebuild_touched_with_frontier(spark, root, rebuild, keys, max_len)
     run_batches(read_bid_stream(spark, source_dir, files_per_trigger), root, process).awaitTermination()
