@@ -142,44 +142,31 @@ def stream_bid_features(spark: SparkSession, source_dir: str, root: str, files_p
 def stream_bidder_summary(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int = 1) -> DataFrame:
     """Running per-bidder bids, distinct devices and auctions, first and last time.
 
-    Each batch writes its per-bidder partial counts and its distinct
-    (bidder, device) and (bidder, auction) pairs; reading combines them.
+    Each batch is read once and writes its bids, first and last time per bidder and
+    auction, and per bidder and device; reading combines them.
     """
+    kinds = F.inline(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("value")) for c in ("auction", "device")]))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("bidder_id").agg(
+        batch.select("bidder_id", "time", kinds).groupBy("bidder_id", "kind", "value").agg(
             F.count(F.lit(1)).alias("bids"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
-        ).write.mode("overwrite").parquet(_batch_path(root, "totals", batch_id))
-        batch.where(F.col("device").isNotNull()).select("bidder_id", "device").distinct().write.mode(
-            "overwrite"
-        ).parquet(_batch_path(root, "devices", batch_id))
-        batch.select("bidder_id", "auction").distinct().write.mode("overwrite").parquet(
-            _batch_path(root, "auctions", batch_id)
-        )
+        ).write.mode("overwrite").parquet(_batch_path(root, "values", batch_id))
 
     run_batches(read_bid_stream(spark, source_dir, files_per_trigger), root, process).awaitTermination()
     return current_bidder_summary(spark, root)
 
 
 def current_bidder_summary(spark: SparkSession, root: str) -> DataFrame:
-    totals = spark.read.parquet(os.path.join(root, "totals")).groupBy("bidder_id").agg(
+    values = spark.read.parquet(os.path.join(root, "values")).groupBy("bidder_id", "kind", "value").agg(
         F.sum("bids").alias("bids"), F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
     )
-    devices = spark.read.parquet(os.path.join(root, "devices"))
-    auctions = spark.read.parquet(os.path.join(root, "auctions"))
-    n_dev = devices.groupBy("bidder_id").agg(F.count_distinct("device").alias("devices"))
-    n_auc = auctions.groupBy("bidder_id").agg(F.count_distinct("auction").alias("auctions"))
-    return (
-        totals.join(n_dev, "bidder_id", "left")
-        .join(n_auc, "bidder_id", "left")
-        .select(
-            "bidder_id",
-            "bids",
-            F.coalesce("devices", F.lit(0).cast("long")).alias("devices"),
-            F.coalesce("auctions", F.lit(0).cast("long")).alias("auctions"),
-            "first_time",
-            "last_time",
-        )
+    known = F.col("value").isNotNull()
+    return values.groupBy("bidder_id").agg(
+        F.sum(F.when(F.col("kind") == "auction", F.col("bids"))).alias("bids"),  # every bid is there once per kind
+        F.count_if((F.col("kind") == "device") & known).alias("devices"),
+        F.count_if((F.col("kind") == "auction") & known).alias("auctions"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
     )
 
 
