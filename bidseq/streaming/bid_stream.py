@@ -178,27 +178,22 @@ def window_start(width: int = MINUTE_TICKS):
 def stream_window_counts(
     spark: SparkSession, source_dir: str, root: str, width: int = MINUTE_TICKS, files_per_trigger: int = 1
 ) -> DataFrame:
-    """Bids and distinct auctions per bidder and one-minute window; late bids kept."""
+    """Bids and distinct auctions per bidder and one-minute window; late bids kept.
+
+    Each batch is read once and writes its bids per bidder, window and auction.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.select("bidder_id", window_start(width).alias("window_start"), "auction")
-        keyed.groupBy("bidder_id", "window_start").agg(F.count(F.lit(1)).alias("bids")).write.mode(
+        keyed.groupBy("bidder_id", "window_start", "auction").agg(F.count(F.lit(1)).alias("bids")).write.mode(
             "overwrite"
         ).parquet(_batch_path(root, "counts", batch_id))
-        keyed.select("bidder_id", "window_start", "auction").distinct().write.mode("overwrite").parquet(
-            _batch_path(root, "auctions", batch_id)
-        )
 
     run_batches(read_bid_stream(spark, source_dir, files_per_trigger), root, process).awaitTermination()
-    counts = spark.read.parquet(os.path.join(root, "counts")).groupBy("bidder_id", "window_start").agg(
-        F.sum("bids").alias("bids")
-    )
-    auctions = (
-        spark.read.parquet(os.path.join(root, "auctions"))
-        .groupBy("bidder_id", "window_start")
-        .agg(F.count_distinct("auction").alias("auctions"))
-    )
-    return counts.join(auctions, ["bidder_id", "window_start"])
+    # Moved once: both groupings find their rows in one place.
+    counts = spark.read.parquet(os.path.join(root, "counts")).repartition("bidder_id", "window_start")
+    auctions = counts.groupBy("bidder_id", "window_start", "auction").agg(F.sum("bids").alias("bids"))
+    return auctions.groupBy("bidder_id", "window_start").agg(F.sum("bids").alias("bids"), F.count("auction").alias("auctions"))
 
 
 def stream_watermark_counts(
