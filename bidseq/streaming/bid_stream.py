@@ -20,12 +20,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidseq.operators import features
-from bidseq.operators.roster import prefilter_by_keys
+from bidseq.operators.roster import join_few, prefilter_by_keys
 from bidseq.schema import BIDS_SCHEMA
 
 MINUTE_TICKS = 60_000_000_000
@@ -69,6 +69,13 @@ def latest_per_key(updates: DataFrame, key: str = "bidder_id") -> DataFrame:
     )
 
 
+def _earliest_new(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """``bidder_id, _from``: each touched bidder's first new bid in order, written as several steps read it."""
+    path = _batch_path(root, "starts", batch_id)
+    batch.groupBy("bidder_id").agg(F.min(F.struct("time", "bid_id")).alias("_from")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _feature_suffix_update(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
     """Per batch: rewrite each touched bidder's rows from its earliest new bid on.
 
@@ -82,8 +89,8 @@ def _feature_suffix_update(spark: SparkSession, root: str) -> Callable[[DataFram
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(root, "log", batch_id))
         log = spark.read.parquet(os.path.join(root, "log")).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        start = batch.groupBy("bidder_id").agg(F.min(F.struct("time", "bid_id")).alias("_from"))
-        history = prefilter_by_keys(log, start.select("bidder_id")).join(start, "bidder_id")
+        start = _earliest_new(spark, batch, root, batch_id)
+        history = join_few(log.select("bidder_id", "bid_id", "time", "auction", "device"), start)
         key = F.struct("time", "bid_id")
         before = (
             history.where(key < F.col("_from"))
@@ -131,12 +138,8 @@ def stream_bid_features(spark: SparkSession, source_dir: str, root: str, files_p
     )
     query.awaitTermination()
     updates = spark.read.parquet(os.path.join(root, "updates"))
-    newest = updates.groupBy("bidder_id", "pos").agg(F.max("batch_id").alias("_newest"))
-    return (
-        updates.join(newest, ["bidder_id", "pos"])
-        .where(F.col("batch_id") == F.col("_newest"))
-        .drop("_newest", "batch_id")
-    )
+    versions = Window.partitionBy("bidder_id", "pos").orderBy(F.desc("batch_id"))
+    return updates.withColumn("_age", F.row_number().over(versions)).where(F.col("_age") == 1).drop("_age", "batch_id")
 
 
 def stream_bidder_summary(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int = 1) -> DataFrame:
