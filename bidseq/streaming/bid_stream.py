@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidseq.operators import features
-from bidseq.operators.roster import join_few, prefilter_by_keys
+from bidseq.operators.roster import join_few
 from bidseq.schema import BIDS_SCHEMA
 
 MINUTE_TICKS = 60_000_000_000
@@ -263,20 +263,21 @@ def rebuild_touched_with_frontier(
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(root, "log", batch_id))
         log = spark.read.parquet(os.path.join(root, "log")).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = batch.select("bidder_id").distinct().join(keys, "bidder_id", "left_semi")
-        history = prefilter_by_keys(log, touched).join(touched, "bidder_id", "left_semi")
+        start = _earliest_new(spark, batch, root, batch_id).join(keys, "bidder_id", "left_semi")
+        touched = start.select("bidder_id")
         if max_len is not None:
             key = F.struct("time", "bid_id")
-            start = batch.groupBy("bidder_id").agg(F.min(key).alias("_from"))
             ahead = (
-                history.join(start, "bidder_id")
+                join_few(log.select("bidder_id", "time", "bid_id"), start)
                 .groupBy("bidder_id")
                 .agg(F.count_if(key < F.col("_from")).alias("_ahead"))
                 .where(F.col("_ahead") < F.lit(max_len))
                 .select("bidder_id")
             )
-            touched = touched.join(ahead, "bidder_id", "left_semi")
-            history = history.join(touched, "bidder_id", "left_semi")
+            path = _batch_path(root, "rebuilt", batch_id)  # read again by the filters below
+            ahead.write.mode("overwrite").parquet(path)
+            touched = spark.read.parquet(path)
+        history = join_few(log, touched)
         rebuild(history, touched).write.mode("overwrite").parquet(_batch_path(root, "updates", batch_id))
         batch.agg(F.max("bid_id").alias("frontier"), F.count(F.lit(1)).alias("bids")).write.mode(
             "overwrite"
