@@ -156,3 +156,11 @@ def test_stored_sequences_hold_no_padding(spark):
     read = sequences.stored(built, path, 50)
     assert_frames_equal(read.toPandas(), built.toPandas())
     assert {len(r["seq"]) for r in store.read_latest(spark, path).collect()} == {2}
+
+
+def test_addresses_of_some_bidders_are_shared_with_all(spark, tmp_path):
+    rows = [(i, bidder, "a", "m", "d", i, "c", ip, "u") for i, (bidder, ip) in enumerate([("A", "1"), ("B", "1"), ("A", "2"), ("C", "3")])]
+    spark.createDataFrame(rows, BIDS_SCHEMA).write.parquet(str(tmp_path / "bids.parquet"))
+    every = velocity_ip_features(spark, str(tmp_path)).collect()
+    some = velocity_ip_features(spark, str(tmp_path), spark.createDataFrame([("A",)], "bidder_id string")).collect()
+    assert some == [row for row in every if row.bidder_id == "A"] and some[0].shared_ips == 1

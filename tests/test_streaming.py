@@ -76,6 +76,17 @@ def test_bidder_summary_stream_counts_each_row_once(spark, arrivals):
         assert (g["bids"], g["devices"], g["auctions"], g["first_time"], g["last_time"]) == tuple(r)[1:]
 
 
+def test_window_counts_are_combined_without_a_join(spark, arrivals):
+    all_bids, folder, deliver = arrivals
+    for i in range(3):
+        deliver(i)
+    got = bid_stream.stream_window_counts(spark, folder, tempfile.mkdtemp(prefix="bidseq-stream-"))
+    keyed = all_bids.withColumn("window_start", bid_stream.window_start())
+    want = keyed.groupBy("bidder_id", "window_start").agg(F.count("*").alias("bids"), F.count_distinct("auction").alias("auctions"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_incremental_scoring_sequences_equal_full_rebuild(spark, arrivals):
     all_bids, folder, deliver = arrivals
     train = spark.createDataFrame([("b0", 1.0), ("b1", 0.0), ("b2", 0.0)], "bidder_id string, outcome double")
