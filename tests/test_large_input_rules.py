@@ -14,8 +14,9 @@ from bidseq.models.blocks import Block, pack
 from bidseq.models.linear import LinearModel
 from bidseq.operators import encoding, features, prepare, sequences
 from bidseq.operators.ordering import with_previous
+from bidseq.plans import training
 from bidseq.plans.exposure import velocity_ip_features
-from bidseq.schema import BIDS_SCHEMA
+from bidseq.schema import BIDS_SCHEMA, TRAIN_ROSTER_SCHEMA
 from bidseq.sources import csv_ingest, store
 from tests.frames import assert_frames_equal
 
@@ -164,3 +165,14 @@ def test_addresses_of_some_bidders_are_shared_with_all(spark, tmp_path):
     every = velocity_ip_features(spark, str(tmp_path)).collect()
     some = velocity_ip_features(spark, str(tmp_path), spark.createDataFrame([("A",)], "bidder_id string")).collect()
     assert some == [row for row in every if row.bidder_id == "A"] and some[0].shared_ips == 1
+
+
+def test_a_restored_model_is_checked_on_the_vectors_it_was_trained_on(spark, tmp_path, monkeypatch):
+    rows = [(10 * b + i, f"b{b:02d}", f"a{(b * i) % 7}", "m", f"d{i % 3}", b * 100 + i * (b + 1), "us", "1", "u") for b in range(40) for i in range(4)]
+    spark.createDataFrame(rows, BIDS_SCHEMA).write.parquet(str(tmp_path / "bids.parquet"))
+    roster = [(f"b{b:02d}", "p", "a", float(b % 3 == 0)) for b in range(40)]
+    spark.createDataFrame(roster, TRAIN_ROSTER_SCHEMA).write.parquet(str(tmp_path / "train_roster.parquet"))
+    prepared, prepare_sets = [], training.prepare_sets
+    monkeypatch.setattr(training, "prepare_sets", lambda *a, **k: prepared.append(prepare_sets(*a, **k)) or prepared[-1])
+    found = {r["item"]: r["value"] for r in training.model_bundle(spark, str(tmp_path)).collect()}
+    assert len(prepared) == 1 and found["max_score_change_after_restore"] == "0.0"
