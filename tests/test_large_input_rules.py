@@ -10,8 +10,9 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from bidseq.models.blocks import Block, pack
+from bidseq.models.blocks import Block, Padding, pack
 from bidseq.models.linear import LinearModel
+from bidseq.models.reconstruction import Reconstruction
 from bidseq.operators import encoding, features, prepare, sequences
 from bidseq.operators.ordering import with_previous
 from bidseq.plans import training
@@ -167,6 +168,19 @@ def test_addresses_of_some_bidders_are_shared_with_all(spark, tmp_path):
     assert some == [row for row in every if row.bidder_id == "A"] and some[0].shared_ips == 1
 
 
+def test_errors_need_no_padding_in_the_vectors(spark):
+    draw, padding = np.random.default_rng(5), Padding((-0.5, 0.25), 40)
+    basis = np.linalg.qr(draw.standard_normal((40, 3)))[0]
+    model = Reconstruction(draw.standard_normal(40), basis)
+    rows = spark.createDataFrame([(i, i % 21, draw.standard_normal(i % 21 * 2).tolist()) for i in range(300)], "id int, seq_len int, features array<double>")
+    for mask in ("nonzero", "length"):
+        short, full = (
+            [r["error"] for r in model.errors(df.coalesce(1), 2, mask=mask, padding=p).orderBy("id").collect()]
+            for df, p in ((rows, padding), (rows.withColumn("features", padding.extend("features")), None))
+        )
+        assert len(short) == 300 and np.allclose(short, full, rtol=1e-12)
+
+
 def test_a_restored_model_is_checked_on_the_vectors_it_was_trained_on(spark, tmp_path, monkeypatch):
     rows = [(10 * b + i, f"b{b:02d}", f"a{(b * i) % 7}", "m", f"d{i % 3}", b * 100 + i * (b + 1), "us", "1", "u") for b in range(40) for i in range(4)]
     spark.createDataFrame(rows, BIDS_SCHEMA).write.parquet(str(tmp_path / "bids.parquet"))
